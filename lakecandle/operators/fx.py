@@ -17,16 +17,17 @@ DEFAULT_RATE = 5.50
 _DECIMAL_WITH_DOT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 
 
-def rate_items(responses: DataFrame) -> DataFrame:
+def rate_items(responses: DataFrame, with_response_id: bool = False) -> DataFrame:
     """Every valid item of every landed response.
 
     A body that is NULL, not JSON or not an array contributes nothing. An item needs a non-empty
     ``data`` as day/month/year (zero padding optional) and a non-empty ``valor`` written as a
-    decimal with a dot; a bad item is skipped alone. ``response_id`` tells responses apart,
-    ``pos`` is the item's place in its body.
+    decimal with a dot; a bad item is skipped alone. ``pos`` is the item's place in its body;
+    ``response_id`` (on request) tells responses apart.
     """
+    ident = F.monotonically_increasing_id() if with_response_id else F.lit(None).cast("bigint")
     items = (responses
-             .select("fetched_at", F.monotonically_increasing_id().alias("response_id"),
+             .select("fetched_at", ident.alias("response_id"),
                      F.posexplode(F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>"))
                      .alias("pos", "item")))
     data = F.trim(F.try_variant_get("item", "$.data", "string"))
@@ -52,7 +53,7 @@ def rate_revisions(responses: DataFrame) -> DataFrame:
     """Exchange dates whose value differs between responses, with first and last values seen."""
     first_key = F.struct(F.col("fetched_at"), -F.col("pos"))
     last_key = F.struct(F.col("fetched_at"), F.col("pos"))
-    return (rate_items(responses)
+    return (rate_items(responses, with_response_id=True)
             .groupBy("exchange_date")
             .agg(F.count_distinct("usd_brl").alias("values_seen"),
                  F.min_by("usd_brl", first_key).alias("first_value"),

@@ -116,3 +116,6 @@ RUN_LEDGER = _schema(
     ("duration_s", D), ("rows_read", L), ("rows_written", L), ("bytes_read", L),
     ("bytes_written", L), ("est_cost", D),
 )
+
+# Bronze rows as the ingest writes them: the topic is kept so a row can be traced to its record.
+BRONZE_INGESTED = StructType(BRONZE.fields + [StructField("topic", S, True)])

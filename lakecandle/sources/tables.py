@@ -27,15 +27,23 @@ def _missing_path(err: AnalysisException) -> bool:
     return cond == "PATH_NOT_FOUND"
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """Whole table at ``path`` with ``schema``; an empty frame when the path does not exist."""
+def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
+               with_folder: bool = False) -> DataFrame:
+    """Whole table at ``path`` with ``schema``; an empty frame when the path does not exist.
+
+    ``with_folder`` adds ``_folder``, the directory of the file each row was read from.
+    """
+    cols = [F.col(f.name) for f in schema.fields]
     try:
         df = spark.read.format(fmt).schema(schema).load(path)
     except AnalysisException as err:
         if not _missing_path(err):
             raise
-        return spark.createDataFrame([], schema)
-    return df.select(*[F.col(f.name) for f in schema.fields])
+        empty = spark.createDataFrame([], schema)
+        return empty.withColumn("_folder", F.lit(None).cast("string")) if with_folder else empty
+    if with_folder:
+        cols.append(F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]+$", 1).alias("_folder"))
+    return df.select(*cols)
 
 
 def table_exists(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> bool:
@@ -61,9 +69,8 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str
 
 
 def _partition_dirs(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """One row per partition of a table read from files, with the folder that holds it."""
-    folder = F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]+$", 1)
-    return df.select(*partition_by, folder.alias("_folder")).dropDuplicates(list(partition_by))
+    """One row per partition of a table read ``with_folder``, with the folder that holds it."""
+    return df.select(*partition_by, "_folder").dropDuplicates(list(partition_by))
 
 
 def replace_partitions(
@@ -85,9 +92,11 @@ def replace_partitions(
         # Emptied partitions are a handful of folders (metadata, not table data), listed before
         # the write because ``emptied`` may be read from the partitions being replaced.
         gone_folders = [row["_folder"] for row in gone.select("_folder").collect()]
-    out = df
+    # Rebalancing on the partition columns keeps the files per partition few; adaptive execution
+    # splits a partition that is too large instead of leaving it to one task.
+    out = df.hint("rebalance", *partition_by)
     if sort_by:
-        out = out.repartition(*[F.col(c) for c in partition_by]).sortWithinPartitions(*partition_by, *sort_by)
+        out = out.sortWithinPartitions(*partition_by, *sort_by)
     (out.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by).save(path))
     empty = df.sparkSession.createDataFrame([], df.drop(*partition_by).schema)
@@ -106,7 +115,7 @@ def overwrite_all_partitions(
 ) -> None:
     """Rebuild a fact table from scratch: every partition is replaced, stale ones are emptied."""
     staged = _stage(spark, df, fmt)
-    before = read_table(spark, path, schema, fmt)
+    before = read_table(spark, path, schema, fmt, with_folder=True)
     emptied = _partition_dirs(before, partition_by) if table_exists(spark, path, schema, fmt) else None
     replace_partitions(staged, path, partition_by, sort_by, fmt, emptied)
 
@@ -152,14 +161,14 @@ def upsert(
     if not table_exists(spark, path, schema, fmt):
         replace_partitions(source, path, partition_by, sort_by, fmt)
         return source.select(*partition_by).dropDuplicates()
-    target = read_table(spark, path, schema, fmt)
+    target = read_table(spark, path, schema, fmt, with_folder=True)
     source_keys = source.select(*keys).dropDuplicates()
     old_versions = target.join(source_keys, keys, "left_semi")
     affected = (source.select(*partition_by).unionByName(old_versions.select(*partition_by))
                 .dropDuplicates())
     kept = (target.join(affected, partition_by, "left_semi")
             .join(source_keys, keys, "left_anti"))
-    merged = _stage(spark, kept.unionByName(source), fmt)
+    merged = _stage(spark, kept.drop("_folder").unionByName(source), fmt)
     emptied = _partition_dirs(target.join(affected, partition_by, "left_semi"), partition_by)
     affected = _stage(spark, affected, fmt)
     replace_partitions(merged, path, partition_by, sort_by, fmt, emptied)
