@@ -27,9 +27,12 @@ CLASSIFIED = ["trade_id", "symbol", "price", "quantity", "trade_timestamp", "is_
               "partition_date", "partition_hour", "trade_date", "kafka_partition", "kafka_offset",
               "ingestion_timestamp", "raw_json", "rejection_reason"]
 DEFAULT_KEYS = ("symbol", "trade_id")
-# Newest copy first: the latest ingestion, then the latest position in the topic.
-NEWEST_FIRST = [F.col("ingestion_timestamp").desc(), F.col("kafka_partition").desc(),
-                F.col("kafka_offset").desc()]
+
+
+def newest_first() -> list[Column]:
+    """Newest copy first: the latest ingestion, then the latest position in the topic."""
+    return [F.col("ingestion_timestamp").desc(), F.col("kafka_partition").desc(),
+            F.col("kafka_offset").desc()]
 
 
 def _parse_error(name: str) -> Column:
@@ -95,7 +98,7 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``row_number() == 1`` lets Spark insert a partial group limit before the shuffle, so a key
     with many copies ships only one row per map task.
     """
-    w = Window.partitionBy(*keys).orderBy(*NEWEST_FIRST)
+    w = Window.partitionBy(*keys).orderBy(*newest_first())
     return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
