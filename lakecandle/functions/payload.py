@@ -2,16 +2,24 @@
 
 A payload is parsed once into a ``VARIANT`` with ``try_parse_json``. Variant paths are
 case-sensitive (payloads use ``t`` and ``T``, ``b`` and ``B`` as different fields) and tell a
-missing key (SQL NULL) from an explicit JSON ``null`` (a variant null), which the rules below need.
+missing key (SQL NULL) from an explicit JSON ``null`` (a variant null), which the rules need.
+
+:func:`extract` reads every field a rule needs once per row into plain columns, behind a
+single-element ``explode``. That Generate stops Catalyst from pushing filters on derived columns
+(valid rows, rejected rows) below it, which would otherwise inline the parse and every field read
+into each predicate that uses them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 _OBJECT_START = r"^[ \t\r\n]*\{"
+OBJECT = "_is_object"
 
 
 def parse_object(text: Column) -> Column:
@@ -19,64 +27,75 @@ def parse_object(text: Column) -> Column:
     return F.when(F.regexp_like(text, F.lit(_OBJECT_START)), F.try_parse_json(text))
 
 
-def field(payload: Column, name: str) -> Column:
-    """The raw variant of field ``name``; SQL NULL when the key is absent."""
-    return F.try_variant_get(payload, f"$.{name}", "variant")
-
-
-def present(payload: Column, name: str) -> Column:
-    return field(payload, name).isNotNull()
-
+def name_of(key: str, view: str) -> str:
+    """Column holding ``view`` of payload key ``key``; case is encoded because column names in
+    Spark resolve case-insensitively while payload keys do not."""
+    return f"_{key.lower()}{'_upper' if key != key.lower() else ''}_{view}"
 
-def kind(payload: Column, name: str) -> Column:
-    """JSON type of a field: ``STRING``, ``BIGINT``, ``DOUBLE``, ``DECIMAL(p,s)``, ``VOID`` (null)..."""
-    return F.schema_of_variant(field(payload, name))
 
+def extract(df: DataFrame, text: Column, keep: Sequence[str],
+            fields: Mapping[str, Sequence[str]]) -> DataFrame:
+    """``keep`` plus, for each payload key, its JSON kind and the requested typed views.
 
-def is_string(payload: Column, name: str) -> Column:
-    return kind(payload, name) == F.lit("STRING")
+    ``fields`` maps a key to views among ``bigint``, ``double``, ``string``, ``boolean``. The
+    ``kind`` column is NULL when the key is absent, ``VOID`` for JSON null, else the JSON type
+    (``STRING``, ``BIGINT``, ``DOUBLE``, ``DECIMAL(p,s)``, ``BOOLEAN``, ``OBJECT<..>``...).
+    ``_is_object`` tells whether the text was a JSON object at all.
+    """
+    v = F.col("_v")
+    cols = [v.isNotNull().alias(OBJECT)]
+    for key, views in fields.items():
+        raw = F.try_variant_get(v, f"$.{key}", "variant")
+        cols.append(F.schema_of_variant(raw).alias(name_of(key, "kind")))
+        cols.extend(F.try_variant_get(v, f"$.{key}", view).alias(name_of(key, view)) for view in views)
+    names = [c for key, views in fields.items() for c in [name_of(key, "kind"), *[name_of(key, w) for w in views]]]
+    return (df.select(*keep, parse_object(text).alias("_v"))
+              .select(*keep, *cols)
+              .select(*keep, F.inline(F.array(F.struct(OBJECT, *names)))))
 
 
-def is_number(payload: Column, name: str) -> Column:
-    k = kind(payload, name)
-    return k.isin(*_NUMBER_KINDS) | k.startswith("DECIMAL")
+def kind(key: str) -> Column:
+    return F.col(name_of(key, "kind"))
 
 
-def as_long(payload: Column, name: str) -> Column:
-    """Integer value; numeric strings convert, fractions truncate, anything else is NULL."""
-    return F.try_variant_get(payload, f"$.{name}", "bigint")
+def view(key: str, kind_name: str) -> Column:
+    return F.col(name_of(key, kind_name))
 
 
-def as_double(payload: Column, name: str) -> Column:
-    return F.try_variant_get(payload, f"$.{name}", "double")
+def present(key: str) -> Column:
+    return kind(key).isNotNull()
 
 
-def as_string(payload: Column, name: str) -> Column:
-    return F.try_variant_get(payload, f"$.{name}", "string")
+def is_string(key: str) -> Column:
+    return kind(key) == F.lit("STRING")
 
 
-def as_flag(payload: Column, name: str) -> Column:
-    """Boolean field; ``true``/``"true"`` are true, a missing field is false."""
-    return F.coalesce(F.try_variant_get(payload, f"$.{name}", "boolean"), F.lit(False))
+def is_number(key: str) -> Column:
+    k = kind(key)
+    return k.isin(*_NUMBER_KINDS) | k.startswith("DECIMAL")
 
 
 def finite(value: Column) -> Column:
     return ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
 
 
-def amount(payload: Column, name: str, default: float = 0.0) -> tuple[Column, Column]:
-    """A price or size that may be a number or a numeric string.
+def amount(key: str, default: float = 0.0) -> tuple[Column, Column]:
+    """A price or size that may be a number or a numeric string (needs the ``double`` view).
 
     Returns ``(value, bad)``: a missing field takes ``default``; an explicit null, a non-numeric
     text, NaN or an infinity sets ``bad``.
     """
-    raw = as_double(payload, name)
-    missing = ~present(payload, name)
-    bad = ~missing & (raw.isNull() | ~finite(raw))
-    return F.when(missing, F.lit(default)).otherwise(raw), bad
+    raw = view(key, "double")
+    bad = present(key) & (raw.isNull() | ~finite(raw))
+    return F.when(~present(key), F.lit(default)).otherwise(raw), bad
+
+
+def flag(key: str) -> Column:
+    """Boolean field (needs the ``boolean`` view); ``true``/``"true"`` are true, missing is false."""
+    return F.coalesce(view(key, "boolean"), F.lit(False))
 
 
-def lowered_symbol(payload: Column, default: str = "unknown") -> Column:
-    """Lower-cased ``s`` (not trimmed); ``default`` when it is absent, empty or not a string."""
-    s = F.when(is_string(payload, "s"), as_string(payload, "s"))
+def lowered_symbol(default: str = "unknown") -> Column:
+    """Lower-cased ``s`` (not trimmed; needs its ``string`` view); ``default`` when absent or empty."""
+    s = F.when(is_string("s"), view("s", "string"))
     return F.when(s.isNull() | (s == ""), F.lit(default)).otherwise(F.lower(s))

@@ -27,12 +27,11 @@ def unwrap(frames: DataFrame) -> DataFrame:
     ``data`` is a non-empty object; ``data`` is returned as JSON text. Everything else (bad JSON,
     control replies, missing or empty fields) is dropped. Repeated frames stay.
     """
-    v = F.col("_v")
-    stream = F.when(P.is_string(v, "stream"), P.as_string(v, "stream"))
-    data = F.to_json(P.field(v, "data"))
-    return (frames
-            .select("frame_id", "received_at", P.parse_object(F.col("frame")).alias("_v"))
-            .select("frame_id", "received_at", stream.alias("stream"), data.alias("data"))
+    stream = F.when(P.is_string("stream"), P.view("stream", "string"))
+    return (P.extract(frames, F.col("frame"), ["frame_id", "received_at"],
+                      {"stream": ["string"], "data": ["variant"]})
+            .select("frame_id", "received_at", stream.alias("stream"),
+                    F.to_json(P.view("data", "variant")).alias("data"))
             .where((F.length("stream") > 0) & F.col("data").startswith("{") & (F.col("data") != "{}")))
 
 
@@ -78,7 +77,7 @@ def filter_symbols(routed: DataFrame, symbols: Iterable[str] | None) -> DataFram
 def topic_records(routed: DataFrame) -> DataFrame:
     """Keyed topic records: key is the payload's ``s`` as UTF-8 (case kept) or ``UNKNOWN``;
     value is the payload as UTF-8 JSON bytes."""
-    v = F.try_parse_json(F.col("data"))
-    key = F.when(P.is_string(v, "s"), P.as_string(v, "s")).otherwise(F.lit(UNKNOWN_KEY))
-    return routed.select("frame_id", "topic", F.encode(key, "UTF-8").alias("key"),
-                         F.encode(F.col("data"), "UTF-8").alias("value"))
+    key = F.when(P.is_string("s"), P.view("s", "string")).otherwise(F.lit(UNKNOWN_KEY))
+    return (P.extract(routed, F.col("data"), ["frame_id", "topic", "data"], {"s": ["string"]})
+            .select("frame_id", "topic", F.encode(key, "UTF-8").alias("key"),
+                    F.encode(F.col("data"), "UTF-8").alias("value")))

@@ -21,10 +21,10 @@ def throughput(records: DataFrame) -> DataFrame:
                  F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset")))
 
 
-def _event_ms(v: Column) -> Column:
-    e_ok = P.is_number(v, "E") & (P.as_long(v, "E") != 0)
-    t_ok = P.is_number(v, "T") & (P.as_long(v, "T") != 0)
-    return F.when(e_ok, P.as_long(v, "E")).when(t_ok, P.as_long(v, "T"))
+def _event_ms() -> Column:
+    e_ok = P.is_number("E") & (P.view("E", "bigint") != 0)
+    t_ok = P.is_number("T") & (P.view("T", "bigint") != 0)
+    return F.when(e_ok, P.view("E", "bigint")).when(t_ok, P.view("T", "bigint"))
 
 
 def latency_quantiles(bronze: DataFrame) -> DataFrame:
@@ -33,8 +33,9 @@ def latency_quantiles(bronze: DataFrame) -> DataFrame:
     Quantiles come from a mergeable sketch (``percentile_approx``), so each day is aggregated
     partially per task; every returned value is an observed latency.
     """
-    lat = (bronze.select("partition_date", "ingestion_timestamp",
-                         _event_ms(P.parse_object(F.col("raw_json"))).alias("_event"))
+    fields = {"E": ["bigint"], "T": ["bigint"]}
+    lat = (P.extract(bronze, F.col("raw_json"), ["partition_date", "ingestion_timestamp"], fields)
+           .select("partition_date", "ingestion_timestamp", _event_ms().alias("_event"))
            .where(F.col("_event").isNotNull())
            .select("partition_date", (F.col("ingestion_timestamp") - F.col("_event")).alias("lat")))
     q = F.percentile_approx("lat", [0.5, 0.95, 0.99], QUANTILE_ACCURACY)

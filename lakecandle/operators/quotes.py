@@ -18,6 +18,10 @@ CLASSIFIED = TYPED + ["kafka_partition", "kafka_offset", "ingestion_timestamp",
 DEFAULT_KEYS = ("symbol", "update_id")
 
 
+QUOTE_FIELDS = {"u": ["bigint"], "b": ["double"], "a": ["double"], "B": ["double"],
+                "A": ["double"], "s": ["string"]}
+
+
 def classify_quotes(bronze: DataFrame) -> DataFrame:
     """One row per bronze quote: typed columns when valid, else NULLs and a ``rejection_reason``.
 
@@ -26,16 +30,15 @@ def classify_quotes(bronze: DataFrame) -> DataFrame:
     bid or ask price; then the sizes ``B`` and ``A`` parsed like prices; then ``s`` a string when
     present. Zero prices, crossed books and negative sizes are valid.
     """
-    v = F.col("_v")
-    u_raw = P.as_long(v, "u")
-    u_bad = P.present(v, "u") & u_raw.isNull()
+    u_raw = P.view("u", "bigint")
+    u_bad = P.present("u") & u_raw.isNull()
     update_id = F.coalesce(u_raw, F.lit(0).cast("bigint"))
-    bid, bid_bad = P.amount(v, "b")
-    ask, ask_bad = P.amount(v, "a")
-    bid_qty, bid_qty_bad = P.amount(v, "B")
-    ask_qty, ask_qty_bad = P.amount(v, "A")
-    s_bad = P.present(v, "s") & ~P.is_string(v, "s")
-    reason = (F.when(v.isNull(), F.lit(f"{PARSING_ERROR}: json"))
+    bid, bid_bad = P.amount("b")
+    ask, ask_bad = P.amount("a")
+    bid_qty, bid_qty_bad = P.amount("B")
+    ask_qty, ask_qty_bad = P.amount("A")
+    s_bad = P.present("s") & ~P.is_string("s")
+    reason = (F.when(~F.col(P.OBJECT), F.lit(f"{PARSING_ERROR}: json"))
               .when(u_bad, F.lit(f"{PARSING_ERROR}: u"))
               .when(bid_bad, F.lit(f"{PARSING_ERROR}: b"))
               .when(ask_bad, F.lit(f"{PARSING_ERROR}: a"))
@@ -44,12 +47,11 @@ def classify_quotes(bronze: DataFrame) -> DataFrame:
               .when(ask_qty_bad, F.lit(f"{PARSING_ERROR}: A"))
               .when(s_bad, F.lit(f"{PARSING_ERROR}: s")))
     ok = F.col("rejection_reason").isNull()
-    return (bronze
-            .select(*LINEAGE, "raw_json", P.parse_object(F.col("raw_json")).alias("_v"))
+    return (P.extract(bronze, F.col("raw_json"), [*LINEAGE, "raw_json"], QUOTE_FIELDS)
             .withColumn("rejection_reason", reason)
             .select(
                 F.when(ok, update_id).alias("update_id"),
-                F.when(ok, P.lowered_symbol(v)).alias("symbol"),
+                F.when(ok, P.lowered_symbol()).alias("symbol"),
                 F.when(ok, bid).alias("best_bid_price"),
                 F.when(ok, bid_qty).alias("best_bid_qty"),
                 F.when(ok, ask).alias("best_ask_price"),

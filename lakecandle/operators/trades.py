@@ -39,25 +39,26 @@ def _parse_error(name: str) -> Column:
     return F.lit(f"{PARSING_ERROR}: {name}")
 
 
+TRADE_FIELDS = {"t": ["bigint"], "p": ["double"], "q": ["double"], "T": ["bigint"],
+                "s": ["string"], "m": ["boolean"]}
+
+
 def classify_trades(bronze: DataFrame) -> DataFrame:
     """One row per bronze row: typed columns when valid, else NULLs and a ``rejection_reason``.
 
     Rules, first failure wins: the payload must be a JSON object; ``t`` a required integer
     (numeric strings accepted); ``p`` and ``q`` numbers or numeric strings, 0 when missing,
     never null, NaN or infinite; ``T`` an integer, the ingestion time when missing; then price,
-    quantity and time must be positive; then ``s`` must be a string when present. The payload is
-    parsed once; Catalyst keeps the parsed variant as one projected column because every field
-    reads it.
+    quantity and time must be positive; then ``s`` must be a string when present.
     """
-    v = F.col("_v")
-    trade_id = P.as_long(v, "t")
-    price, price_bad = P.amount(v, "p")
-    qty, qty_bad = P.amount(v, "q")
-    ts_raw = P.as_long(v, "T")
-    ts = F.when(P.present(v, "T"), ts_raw).otherwise(F.col("ingestion_timestamp"))
-    ts_bad = P.present(v, "T") & (ts_raw.isNull() | (F.abs(ts_raw) > F.lit(MAX_EPOCH_MS)))
-    s_bad = P.present(v, "s") & ~P.is_string(v, "s")
-    reason = (F.when(v.isNull(), _parse_error("json"))
+    trade_id = P.view("t", "bigint")
+    price, price_bad = P.amount("p")
+    qty, qty_bad = P.amount("q")
+    ts_raw = P.view("T", "bigint")
+    ts = F.when(P.present("T"), ts_raw).otherwise(F.col("ingestion_timestamp"))
+    ts_bad = P.present("T") & (ts_raw.isNull() | (F.abs(ts_raw) > F.lit(MAX_EPOCH_MS)))
+    s_bad = P.present("s") & ~P.is_string("s")
+    reason = (F.when(~F.col(P.OBJECT), _parse_error("json"))
               .when(trade_id.isNull(), _parse_error("t"))
               .when(price_bad, _parse_error("p"))
               .when(qty_bad, _parse_error("q"))
@@ -67,16 +68,15 @@ def classify_trades(bronze: DataFrame) -> DataFrame:
               .when(ts <= 0, F.lit(INVALID_TIMESTAMP))
               .when(s_bad, _parse_error("s")))
     ok = F.col("rejection_reason").isNull()
-    return (bronze
-            .select(*LINEAGE, "raw_json", P.parse_object(F.col("raw_json")).alias("_v"))
+    return (P.extract(bronze, F.col("raw_json"), [*LINEAGE, "raw_json"], TRADE_FIELDS)
             .withColumn("rejection_reason", reason)
             .select(
                 F.when(ok, trade_id).alias("trade_id"),
-                F.when(ok, P.lowered_symbol(v)).alias("symbol"),
+                F.when(ok, P.lowered_symbol()).alias("symbol"),
                 F.when(ok, price).alias("price"),
                 F.when(ok, qty).alias("quantity"),
                 F.when(ok, ts).alias("trade_timestamp"),
-                F.when(ok, P.as_flag(v, "m")).alias("is_buyer_maker"),
+                F.when(ok, P.flag("m")).alias("is_buyer_maker"),
                 "partition_date", "partition_hour",
                 F.when(ok, ms_to_date_str(ts)).alias("trade_date"),
                 "kafka_partition", "kafka_offset", "ingestion_timestamp", "raw_json",

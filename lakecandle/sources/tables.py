@@ -58,7 +58,18 @@ def table_exists(spark: SparkSession, path: str, schema: StructType, fmt: str =
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landed input table ``<data_dir>/<name>.parquet`` with its declared schema."""
-    return read_table(spark, f"{data_dir.rstrip('/')}/{name}.parquet", INPUTS[name])
+    return spread_scan(read_table(spark, f"{data_dir.rstrip('/')}/{name}.parquet", INPUTS[name]))
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Landed payloads are parsed row by row, so a table that arrives as one file with one row group
+    would be parsed by a single task. A large table has far more splits than cores and is returned
+    unchanged; only small inputs pay this one round-robin shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
 
 
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:
