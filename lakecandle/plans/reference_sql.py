@@ -1,3 +1,166 @@
-"""DuckDB SQL stating what several queries return, used by the tests as an independent check."""
+"""DuckDB SQL stating what several queries return, over the landed tables as views.
 
-REFERENCE_SQL: dict[str, str] = {}
+Written independently of the Spark code (DuckDB's JSON functions and its ASOF JOIN), and used by
+the tests to check the Spark queries on real and odd data.
+"""
+
+# Bronze trades typed by the classification rules; one row per bronze row.
+CLASSIFIED_TRADES = r"""
+WITH src AS (
+  SELECT *, CASE WHEN json_valid(raw_json) AND json_type(raw_json) = 'OBJECT' THEN raw_json::JSON END AS j
+  FROM bronze_trades
+), f AS (
+  SELECT *,
+    json_type(j, '$.t') AS t_k, json_type(j, '$.p') AS p_k, json_type(j, '$.q') AS q_k,
+    json_type(j, '$.T') AS tt_k, json_type(j, '$.s') AS s_k, json_type(j, '$.m') AS m_k
+  FROM src
+), v AS (
+  SELECT *,
+    CASE WHEN t_k IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.t') AS BIGINT)
+         WHEN t_k = 'DOUBLE' THEN TRY_CAST(trunc(json_extract(j, '$.t')::DOUBLE) AS BIGINT)
+         WHEN t_k = 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(j, '$.t')) AS BIGINT)
+         WHEN t_k = 'BOOLEAN' THEN CASE WHEN json_extract(j, '$.t')::BOOLEAN THEN 1 ELSE 0 END END AS t_v,
+    CASE WHEN p_k IS NULL THEN 0.0
+         WHEN p_k IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(j, '$.p')::DOUBLE
+         WHEN p_k = 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(j, '$.p')) AS DOUBLE)
+         WHEN p_k = 'BOOLEAN' THEN CASE WHEN json_extract(j, '$.p')::BOOLEAN THEN 1.0 ELSE 0.0 END END AS p_v,
+    CASE WHEN q_k IS NULL THEN 0.0
+         WHEN q_k IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(j, '$.q')::DOUBLE
+         WHEN q_k = 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(j, '$.q')) AS DOUBLE)
+         WHEN q_k = 'BOOLEAN' THEN CASE WHEN json_extract(j, '$.q')::BOOLEAN THEN 1.0 ELSE 0.0 END END AS q_v,
+    CASE WHEN tt_k IS NULL THEN ingestion_timestamp
+         WHEN tt_k IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.T') AS BIGINT)
+         WHEN tt_k = 'DOUBLE' THEN TRY_CAST(trunc(json_extract(j, '$.T')::DOUBLE) AS BIGINT)
+         WHEN tt_k = 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(j, '$.T')) AS BIGINT)
+         WHEN tt_k = 'BOOLEAN' THEN CASE WHEN json_extract(j, '$.T')::BOOLEAN THEN 1 ELSE 0 END END AS ts_v
+  FROM f
+), r AS (
+  SELECT *,
+    CASE WHEN j IS NULL THEN 'PARSING_ERROR: json'
+         WHEN t_v IS NULL THEN 'PARSING_ERROR: t'
+         WHEN p_k IS NOT NULL AND (p_v IS NULL OR NOT isfinite(p_v)) THEN 'PARSING_ERROR: p'
+         WHEN q_k IS NOT NULL AND (q_v IS NULL OR NOT isfinite(q_v)) THEN 'PARSING_ERROR: q'
+         WHEN tt_k IS NOT NULL AND (ts_v IS NULL OR abs(ts_v) > 253402300799999) THEN 'PARSING_ERROR: T'
+         WHEN p_v <= 0 THEN 'INVALID_PRICE_NON_POSITIVE'
+         WHEN q_v <= 0 THEN 'INVALID_QUANTITY_NON_POSITIVE'
+         WHEN ts_v <= 0 THEN 'INVALID_TIMESTAMP_NON_POSITIVE'
+         WHEN s_k IS NOT NULL AND s_k <> 'VARCHAR' THEN 'PARSING_ERROR: s'
+    END AS rejection_reason
+  FROM v
+)
+SELECT
+  CASE WHEN rejection_reason IS NULL THEN t_v END AS trade_id,
+  CASE WHEN rejection_reason IS NULL THEN
+    CASE WHEN s_k IS NULL OR json_extract_string(j, '$.s') = '' THEN 'unknown'
+         ELSE lower(json_extract_string(j, '$.s')) END END AS symbol,
+  CASE WHEN rejection_reason IS NULL THEN p_v END AS price,
+  CASE WHEN rejection_reason IS NULL THEN q_v END AS quantity,
+  CASE WHEN rejection_reason IS NULL THEN ts_v END AS trade_timestamp,
+  CASE WHEN rejection_reason IS NULL THEN
+    CASE WHEN m_k = 'BOOLEAN' THEN json_extract(j, '$.m')::BOOLEAN
+         WHEN m_k = 'VARCHAR' THEN lower(trim(json_extract_string(j, '$.m'))) IN ('t', 'true', 'y', 'yes', '1')
+         WHEN m_k IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(j, '$.m')::DOUBLE <> 0
+         ELSE false END END AS is_buyer_maker,
+  partition_date, partition_hour,
+  CASE WHEN rejection_reason IS NULL THEN strftime(epoch_ms(ts_v), '%Y-%m-%d') END AS trade_date,
+  kafka_partition, kafka_offset, ingestion_timestamp, raw_json, rejection_reason
+FROM r
+"""
+
+# The most recently ingested valid row per (symbol, trade_id).
+DEDUPED_TRADES = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, trade_id
+                               ORDER BY ingestion_timestamp DESC, kafka_partition DESC, kafka_offset DESC) AS rn
+  FROM ({CLASSIFIED_TRADES}) WHERE rejection_reason IS NULL
+) WHERE rn = 1
+"""
+
+# One USD/BRL rate per business date: latest response, last item within it.
+PARSED_RATES = r"""
+SELECT exchange_date, usd_brl FROM (
+  SELECT exchange_date, usd_brl,
+         row_number() OVER (PARTITION BY exchange_date ORDER BY fetched_at DESC, pos DESC) AS rn
+  FROM (
+    SELECT fetched_at, pos,
+      CASE WHEN regexp_full_match(d, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+           THEN try(make_date(split_part(d, '/', 3)::INT, split_part(d, '/', 2)::INT, split_part(d, '/', 1)::INT)) END AS exchange_date,
+      CASE WHEN regexp_full_match(val, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*')
+           THEN TRY_CAST(trim(val) AS DOUBLE) END AS usd_brl
+    FROM (
+      SELECT r.fetched_at, i AS pos,
+             trim(json_extract_string(r.body, '$[' || i || '].data')) AS d,
+             json_extract_string(r.body, '$[' || i || '].valor') AS val
+      FROM (SELECT * FROM rate_responses WHERE json_valid(body) AND json_type(body) = 'ARRAY') r,
+           range(json_array_length(r.body)::BIGINT) t(i)
+    )
+  ) WHERE exchange_date IS NOT NULL AND usd_brl IS NOT NULL
+) WHERE rn = 1
+"""
+
+# As-of rate of every trade date of the deduplicated trades.
+ASOF_RATES = f"""
+WITH cal AS (SELECT DISTINCT trade_date, trade_date::DATE AS d FROM ({DEDUPED_TRADES})),
+     rates AS ({PARSED_RATES}),
+     first_rate AS (SELECT exchange_date, usd_brl FROM rates ORDER BY exchange_date LIMIT 1),
+     matched AS (
+       SELECT cal.trade_date, cal.d, rates.exchange_date, rates.usd_brl
+       FROM cal ASOF LEFT JOIN rates ON cal.d >= rates.exchange_date)
+SELECT m.trade_date,
+       coalesce(m.exchange_date, f.exchange_date) AS exchange_date,
+       coalesce(m.usd_brl, f.usd_brl, 5.5) AS usd_brl,
+       CASE WHEN coalesce(m.exchange_date, f.exchange_date) IS NULL THEN 'fallback'
+            WHEN coalesce(m.exchange_date, f.exchange_date) = m.d THEN 'exact'
+            WHEN coalesce(m.exchange_date, f.exchange_date) < m.d THEN 'prior'
+            ELSE 'backfill' END AS fx_source
+FROM matched m LEFT JOIN first_rate f ON true
+"""
+
+# Silver trades: deduplicated, with the as-of rate and the BRL price.
+SILVER_TRADES = f"""
+SELECT t.trade_id, t.symbol, t.price, t.quantity, t.trade_timestamp, t.is_buyer_maker,
+       t.partition_date, t.partition_hour, t.trade_date, a.usd_brl, a.exchange_date, a.fx_source,
+       t.price * a.usd_brl AS price_brl, t.ingestion_timestamp
+FROM ({DEDUPED_TRADES}) t JOIN ({ASOF_RATES}) a USING (trade_date)
+"""
+
+
+def candles_sql(every_ms: int) -> str:
+    """OHLCV candles of silver trades in epoch-aligned windows of ``every_ms``."""
+    return f"""
+SELECT symbol, epoch_ms(start) AS trade_dt,
+       first(price ORDER BY trade_timestamp, trade_id) AS open, max(price) AS high, min(price) AS low,
+       last(price ORDER BY trade_timestamp, trade_id) AS close, sum(quantity) AS volume,
+       first(price_brl ORDER BY trade_timestamp, trade_id) AS open_brl, max(price_brl) AS high_brl,
+       min(price_brl) AS low_brl, last(price_brl ORDER BY trade_timestamp, trade_id) AS close_brl,
+       count(trade_id) AS trade_count, strftime(epoch_ms(start), '%Y-%m-%d') AS partition_date
+FROM (SELECT *, trade_timestamp - (trade_timestamp % {every_ms}) AS start FROM ({SILVER_TRADES}))
+GROUP BY symbol, start
+"""
+
+
+VOLUME_BY_PAIR = f"""
+SELECT symbol, sum(quantity) AS volume, sum(price * quantity) AS volume_usd,
+       sum(price_brl * quantity) AS volume_brl, count(trade_id) AS trade_count,
+       min(trade_timestamp) AS first_trade, max(trade_timestamp) AS last_trade
+FROM ({SILVER_TRADES}) GROUP BY symbol
+"""
+
+INGEST_THROUGHPUT = """
+SELECT topic, "partition", date_trunc('hour', "timestamp") AS hour, count(*) AS records,
+       coalesce(sum(octet_length(value)), 0)::BIGINT AS value_bytes,
+       min("offset") AS min_offset, max("offset") AS max_offset
+FROM topic_messages GROUP BY ALL
+"""
+
+REFERENCE_SQL: dict[str, str] = {
+    "trade_classify": CLASSIFIED_TRADES,
+    "trade_dedup": f"""SELECT trade_id, symbol, price, quantity, trade_timestamp, is_buyer_maker,
+                              partition_date, partition_hour, trade_date FROM ({DEDUPED_TRADES})""",
+    "fx_rates_parse": PARSED_RATES,
+    "fx_asof_join": ASOF_RATES,
+    "ohlcv_candles_1m": candles_sql(60_000),
+    "ohlcv_candles_1h": candles_sql(3_600_000),
+    "volume_by_pair": VOLUME_BY_PAIR,
+    "ingest_throughput": INGEST_THROUGHPUT,
+}

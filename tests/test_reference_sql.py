@@ -1,0 +1,56 @@
+"""Spark queries against the DuckDB reference SQL on real and odd tables."""
+
+import os
+
+import duckdb
+import pandas as pd
+import pytest
+
+from lakecandle.plans import analytics, gold, operations, silver
+from lakecandle.plans.reference_sql import REFERENCE_SQL
+from tests.test_queries_against_pandas import assert_frames
+
+TABLES = ["bronze_trades", "bronze_quotes", "topic_messages", "feed_frames", "rate_responses",
+          "kline_responses", "job_runs"]
+QUERIES = {
+    "trade_classify": (silver.trade_classify, ["kafka_partition", "kafka_offset", "ingestion_timestamp", "raw_json"]),
+    "trade_dedup": (silver.trade_dedup, ["symbol", "trade_id"]),
+    "fx_rates_parse": (silver.fx_rates_parse, ["exchange_date"]),
+    "fx_asof_join": (silver.fx_asof_join, ["trade_date"]),
+    "ohlcv_candles_1m": (gold.ohlcv_candles_1m, ["symbol", "trade_dt"]),
+    "ohlcv_candles_1h": (gold.ohlcv_candles_1h, ["symbol", "trade_dt"]),
+    "volume_by_pair": (analytics.volume_by_pair, ["symbol"]),
+    "ingest_throughput": (operations.ingest_throughput, ["topic", "partition", "hour"]),
+}
+
+
+def duck(folder, sql):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con.execute(sql).df()
+
+
+def _naive(df):
+    for c in df.columns:
+        if isinstance(df[c].dtype, pd.DatetimeTZDtype):
+            df[c] = df[c].dt.tz_convert("UTC").dt.tz_localize(None)
+        if pd.api.types.is_datetime64_any_dtype(df[c]):
+            df[c] = df[c].astype("datetime64[us]")
+    return df
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_query_matches_reference_sql(spark, data_root, scale, name):
+    folder = os.path.join(data_root, scale)
+    if not os.path.isdir(folder):
+        pytest.skip("tables absent")
+    assert set(QUERIES) == set(REFERENCE_SQL)
+    query, keys = QUERIES[name]
+    got = _naive(query(spark, folder).toPandas())
+    expected = _naive(duck(folder, REFERENCE_SQL[name]))
+    if "exchange_date" in expected:
+        expected["exchange_date"] = pd.to_datetime(expected["exchange_date"]).dt.date
+    assert_frames(got, expected, keys, rel=1e-9)
