@@ -153,6 +153,154 @@ SELECT topic, "partition", date_trunc('hour', "timestamp") AS hour, count(*) AS
 FROM topic_messages GROUP BY ALL
 """
 
+
+# Bronze quotes typed by the classification rules; one row per bronze row.
+CLASSIFIED_QUOTES = r"""
+WITH src AS (
+  SELECT *, CASE WHEN json_valid(raw_json) AND json_type(raw_json) = 'OBJECT' THEN raw_json::JSON END AS j
+  FROM bronze_quotes
+), f AS (
+  SELECT *, json_type(j, '$.u') AS u_k, json_type(j, '$.b') AS b_k, json_type(j, '$.a') AS a_k,
+         json_type(j, '$.B') AS bq_k, json_type(j, '$.A') AS aq_k, json_type(j, '$.s') AS s_k
+  FROM src
+), v AS (
+  SELECT *,
+    CASE WHEN u_k IS NULL THEN 0
+         WHEN u_k IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.u') AS BIGINT)
+         WHEN u_k = 'DOUBLE' THEN TRY_CAST(trunc(json_extract(j, '$.u')::DOUBLE) AS BIGINT)
+         WHEN u_k = 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(j, '$.u')) AS BIGINT)
+         WHEN u_k = 'BOOLEAN' THEN CASE WHEN json_extract(j, '$.u')::BOOLEAN THEN 1 ELSE 0 END END AS u_v,
+    CASE WHEN b_k IS NULL THEN 0.0 WHEN b_k IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(j, '$.b')::DOUBLE
+         WHEN b_k = 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(j, '$.b')) AS DOUBLE) END AS b_v,
+    CASE WHEN a_k IS NULL THEN 0.0 WHEN a_k IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(j, '$.a')::DOUBLE
+         WHEN a_k = 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(j, '$.a')) AS DOUBLE) END AS a_v,
+    CASE WHEN bq_k IS NULL THEN 0.0 WHEN bq_k IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(j, '$.B')::DOUBLE
+         WHEN bq_k = 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(j, '$.B')) AS DOUBLE) END AS bq_v,
+    CASE WHEN aq_k IS NULL THEN 0.0 WHEN aq_k IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(j, '$.A')::DOUBLE
+         WHEN aq_k = 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(j, '$.A')) AS DOUBLE) END AS aq_v
+  FROM f
+), r AS (
+  SELECT *,
+    CASE WHEN j IS NULL THEN 'PARSING_ERROR: json'
+         WHEN u_v IS NULL THEN 'PARSING_ERROR: u'
+         WHEN b_v IS NULL OR NOT isfinite(b_v) THEN 'PARSING_ERROR: b'
+         WHEN a_v IS NULL OR NOT isfinite(a_v) THEN 'PARSING_ERROR: a'
+         WHEN b_v < 0 OR a_v < 0 THEN 'INVALID_BID_ASK_PRICE_NEGATIVE'
+         WHEN bq_v IS NULL OR NOT isfinite(bq_v) THEN 'PARSING_ERROR: B'
+         WHEN aq_v IS NULL OR NOT isfinite(aq_v) THEN 'PARSING_ERROR: A'
+         WHEN s_k IS NOT NULL AND s_k <> 'VARCHAR' THEN 'PARSING_ERROR: s'
+    END AS rejection_reason
+  FROM v
+)
+SELECT
+  CASE WHEN rejection_reason IS NULL THEN u_v END AS update_id,
+  CASE WHEN rejection_reason IS NULL THEN
+    CASE WHEN s_k IS NULL OR json_extract_string(j, '$.s') = '' THEN 'unknown'
+         ELSE lower(json_extract_string(j, '$.s')) END END AS symbol,
+  CASE WHEN rejection_reason IS NULL THEN b_v END AS best_bid_price,
+  CASE WHEN rejection_reason IS NULL THEN bq_v END AS best_bid_qty,
+  CASE WHEN rejection_reason IS NULL THEN a_v END AS best_ask_price,
+  CASE WHEN rejection_reason IS NULL THEN aq_v END AS best_ask_qty,
+  CASE WHEN rejection_reason IS NULL THEN a_v - b_v END AS spread,
+  partition_date, partition_hour, kafka_partition, kafka_offset, ingestion_timestamp, raw_json,
+  rejection_reason
+FROM r
+"""
+
+# The most recently ingested valid quote per (symbol, update_id).
+DEDUPED_QUOTES = f"""
+SELECT update_id, symbol, best_bid_price, best_bid_qty, best_ask_price, best_ask_qty, spread,
+       partition_date, partition_hour FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, update_id
+                               ORDER BY ingestion_timestamp DESC, kafka_partition DESC, kafka_offset DESC) AS rn
+  FROM ({CLASSIFIED_QUOTES}) WHERE rejection_reason IS NULL
+) WHERE rn = 1
+"""
+
+
+def spread_sql(by: str) -> str:
+    """Spread statistics of deduplicated quotes grouped by ``by``."""
+    return f"""
+SELECT {by}, avg(spread) AS avg_spread, max(spread) AS max_spread, min(spread) AS min_spread,
+       avg(best_bid_price) AS avg_bid_price, avg(best_ask_price) AS avg_ask_price,
+       count(update_id) AS ticker_count
+FROM ({DEDUPED_QUOTES}) GROUP BY {by}
+"""
+
+
+CROSSED_QUOTES = f"""
+SELECT symbol, partition_date, count(*) AS quotes, count_if(spread < 0) AS crossed,
+       count_if(best_bid_price = 0 OR best_ask_price = 0) AS zero_price,
+       count_if(best_bid_qty < 0 OR best_ask_qty < 0) AS negative_size
+FROM ({DEDUPED_QUOTES}) GROUP BY symbol, partition_date
+"""
+
+VOLUME_BY_PAIR_HOURLY = f"""
+SELECT symbol, epoch_ms(trade_timestamp - trade_timestamp % 3600000) AS window_start,
+       sum(quantity) AS volume, sum(price * quantity) AS volume_usd,
+       sum(price_brl * quantity) AS volume_brl, count(trade_id) AS trade_count
+FROM ({SILVER_TRADES}) GROUP BY ALL
+"""
+
+TOP_PAIRS_BY_VOLUME = f"""
+SELECT trade_date, rank::INT AS rank, symbol, volume_brl FROM (
+  SELECT trade_date, symbol, volume_brl,
+         row_number() OVER (PARTITION BY trade_date ORDER BY volume_brl DESC NULLS LAST, symbol) AS rank
+  FROM (SELECT trade_date, symbol, sum(price_brl * quantity) AS volume_brl
+        FROM ({SILVER_TRADES}) GROUP BY trade_date, symbol)
+) WHERE rank <= 10
+"""
+
+LATE_TRADES = f"""
+SELECT symbol, trade_date, count(*) AS trades, count_if(partition_date <> trade_date) AS other_partition,
+       count_if(ingestion_timestamp - trade_timestamp > 3600000) AS late,
+       max(ingestion_timestamp - trade_timestamp) AS max_lag_ms
+FROM ({SILVER_TRADES}) GROUP BY symbol, trade_date
+"""
+
+DUPLICATE_TRADES = f"""
+SELECT symbol, trade_id, count(*) AS copies,
+       count(DISTINCT (price, quantity, trade_timestamp, is_buyer_maker)) AS versions,
+       count(DISTINCT (price, quantity, trade_timestamp, is_buyer_maker)) > 1 AS conflicting,
+       min(ingestion_timestamp) AS first_ingested, max(ingestion_timestamp) AS last_ingested
+FROM ({CLASSIFIED_TRADES}) WHERE rejection_reason IS NULL
+GROUP BY symbol, trade_id HAVING count(*) > 1
+"""
+
+SILVER_STAGE_COUNTS = f"""
+SELECT 'bronze_trades' AS source_table, count(*) AS rows_read, count(rejection_reason) AS rejected,
+       count_if(starts_with(rejection_reason, 'PARSING_ERROR')) AS parse_errors,
+       count(DISTINCT CASE WHEN rejection_reason IS NULL THEN (symbol, trade_id) END) AS kept,
+       count_if(rejection_reason IS NULL)
+         - count(DISTINCT CASE WHEN rejection_reason IS NULL THEN (symbol, trade_id) END) AS duplicates
+FROM ({CLASSIFIED_TRADES})
+UNION ALL
+SELECT 'bronze_book_ticker', count(*), count(rejection_reason),
+       count_if(starts_with(rejection_reason, 'PARSING_ERROR')),
+       count(DISTINCT CASE WHEN rejection_reason IS NULL THEN (symbol, update_id) END),
+       count_if(rejection_reason IS NULL)
+         - count(DISTINCT CASE WHEN rejection_reason IS NULL THEN (symbol, update_id) END)
+FROM ({CLASSIFIED_QUOTES})
+"""
+
+
+def _rejections(classified: str, table: str) -> str:
+    return f"""
+SELECT '{table}' AS source_table, rejection_reason, partition_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY kafka_partition, kafka_offset ORDER BY ingestion_timestamp DESC) AS rn
+  FROM ({classified}) WHERE rejection_reason IS NOT NULL
+) WHERE rn = 1
+"""
+
+
+REJECTION_SUMMARY = f"""
+SELECT source_table, rejection_reason, partition_date, count(*) AS rejected FROM (
+  {_rejections(CLASSIFIED_TRADES, "bronze_trades")}
+  UNION ALL
+  {_rejections(CLASSIFIED_QUOTES, "bronze_book_ticker")}
+) GROUP BY ALL
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "trade_classify": CLASSIFIED_TRADES,
     "trade_dedup": f"""SELECT trade_id, symbol, price, quantity, trade_timestamp, is_buyer_maker,
@@ -163,4 +311,15 @@ REFERENCE_SQL: dict[str, str] = {
     "ohlcv_candles_1h": candles_sql(3_600_000),
     "volume_by_pair": VOLUME_BY_PAIR,
     "ingest_throughput": INGEST_THROUGHPUT,
+    "quote_classify": CLASSIFIED_QUOTES,
+    "quote_dedup": DEDUPED_QUOTES,
+    "spread_metrics_daily": spread_sql("symbol, partition_date"),
+    "spread_intraday": spread_sql("symbol, partition_date, partition_hour"),
+    "crossed_quote_report": CROSSED_QUOTES,
+    "volume_by_pair_hourly": VOLUME_BY_PAIR_HOURLY,
+    "top_pairs_by_volume_daily": TOP_PAIRS_BY_VOLUME,
+    "late_trade_report": LATE_TRADES,
+    "duplicate_trade_report": DUPLICATE_TRADES,
+    "silver_stage_counts": SILVER_STAGE_COUNTS,
+    "rejection_summary_daily": REJECTION_SUMMARY,
 }
