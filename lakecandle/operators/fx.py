@@ -27,7 +27,8 @@ def rate_items(responses: DataFrame, with_response_id: bool = False) -> DataFram
     """
     ident = F.monotonically_increasing_id() if with_response_id else F.lit(None).cast("bigint")
     items = (responses
-             .select("fetched_at", ident.alias("response_id"),
+             .select("fetched_at", "body", ident.alias("response_id"))
+             .select("fetched_at", "response_id",
                      F.posexplode(F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>"))
                      .alias("pos", "item")))
     data = F.trim(F.try_variant_get("item", "$.data", "string"))

@@ -76,28 +76,43 @@ SELECT * EXCLUDE (rn) FROM (
 ) WHERE rn = 1
 """
 
+# Every valid item of every rate response, with the response's place among the landed rows.
+RATE_ITEMS = r"""
+SELECT rid, fetched_at, pos, exchange_date, usd_brl FROM (
+  SELECT rid, fetched_at, pos,
+    CASE WHEN regexp_full_match(d, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+         THEN try(make_date(split_part(d, '/', 3)::INT, split_part(d, '/', 2)::INT, split_part(d, '/', 1)::INT)) END AS exchange_date,
+    CASE WHEN regexp_full_match(val, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*')
+         THEN TRY_CAST(trim(val) AS DOUBLE) END AS usd_brl
+  FROM (
+    SELECT r.rid, r.fetched_at, i AS pos,
+           trim(json_extract_string(r.body, '$[' || i || '].data')) AS d,
+           json_extract_string(r.body, '$[' || i || '].valor') AS val
+    FROM (SELECT row_number() OVER () AS rid, * FROM rate_responses) r,
+         range(CASE WHEN json_valid(r.body) AND json_type(r.body) = 'ARRAY'
+                    THEN json_array_length(r.body) ELSE 0 END::BIGINT) t(i)
+  )
+) WHERE exchange_date IS NOT NULL AND usd_brl IS NOT NULL
+"""
+
 # One USD/BRL rate per business date: latest response, last item within it.
-PARSED_RATES = r"""
+PARSED_RATES = f"""
 SELECT exchange_date, usd_brl FROM (
   SELECT exchange_date, usd_brl,
          row_number() OVER (PARTITION BY exchange_date ORDER BY fetched_at DESC, pos DESC) AS rn
-  FROM (
-    SELECT fetched_at, pos,
-      CASE WHEN regexp_full_match(d, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
-           THEN try(make_date(split_part(d, '/', 3)::INT, split_part(d, '/', 2)::INT, split_part(d, '/', 1)::INT)) END AS exchange_date,
-      CASE WHEN regexp_full_match(val, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*')
-           THEN TRY_CAST(trim(val) AS DOUBLE) END AS usd_brl
-    FROM (
-      SELECT r.fetched_at, i AS pos,
-             trim(json_extract_string(r.body, '$[' || i || '].data')) AS d,
-             json_extract_string(r.body, '$[' || i || '].valor') AS val
-      FROM (SELECT * FROM rate_responses WHERE json_valid(body) AND json_type(body) = 'ARRAY') r,
-           range(json_array_length(r.body)::BIGINT) t(i)
-    )
-  ) WHERE exchange_date IS NOT NULL AND usd_brl IS NOT NULL
+  FROM ({RATE_ITEMS})
 ) WHERE rn = 1
 """
 
+# Dates whose value differs between responses.
+RATE_REVISIONS = f"""
+SELECT exchange_date, count(DISTINCT usd_brl) AS values_seen,
+       first(usd_brl ORDER BY fetched_at, pos DESC) AS first_value,
+       last(usd_brl ORDER BY fetched_at, pos) AS last_value,
+       count(DISTINCT rid) AS responses
+FROM ({RATE_ITEMS}) GROUP BY exchange_date HAVING count(DISTINCT usd_brl) > 1
+"""
+
 # As-of rate of every trade date of the deduplicated trades.
 ASOF_RATES = f"""
 WITH cal AS (SELECT DISTINCT trade_date, trade_date::DATE AS d FROM ({DEDUPED_TRADES})),
@@ -322,4 +337,5 @@ REFERENCE_SQL: dict[str, str] = {
     "duplicate_trade_report": DUPLICATE_TRADES,
     "silver_stage_counts": SILVER_STAGE_COUNTS,
     "rejection_summary_daily": REJECTION_SUMMARY,
+    "fx_rate_revisions": RATE_REVISIONS,
 }

@@ -31,6 +31,7 @@ QUERIES = {
     "late_trade_report": (analytics.late_trade_report, ["symbol", "trade_date"]),
     "duplicate_trade_report": (silver.duplicate_trade_report, ["symbol", "trade_id"]),
     "silver_stage_counts": (silver.silver_stage_counts, ["source_table"]),
+    "fx_rate_revisions": (silver.fx_rate_revisions, ["exchange_date"]),
     "rejection_summary_daily": (silver.rejection_summary_daily, ["source_table", "rejection_reason", "partition_date"]),
 }
 
