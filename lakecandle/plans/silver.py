@@ -149,7 +149,8 @@ class LakePaths:
             "quarantine_quotes": "silver/quarantine_book_ticker",
             "stage_counts": "ops/stage_counts", "fact_ohlcv": "gold/fact_ohlcv_1m",
             "fact_metrics": "gold/fact_market_metrics", "klines": "history/klines",
-            "run_ledger": "ops/run_ledger", "bronze_trades": "bronze/trades",
+            "run_ledger": "ops/run_ledger", "watermarks": "ops/watermarks",
+            "bronze_trades": "bronze/trades",
             "bronze_quotes": "bronze/book_ticker", "dead_letters": "bronze/dead_letters",
         }
         if name not in layout:
@@ -179,45 +180,80 @@ def _classify_staged(spark: SparkSession, classified: DataFrame) -> DataFrame:
         "raw_json", F.when(F.col("rejection_reason").isNotNull(), F.col("raw_json"))))
 
 
+def _since_watermark(spark: SparkSession, bronze: DataFrame, paths: LakePaths, job: str,
+                     incremental: bool, overlap_ms: int) -> DataFrame:
+    """Bronze rows ingested since the job's last high-water mark (all rows on a first run).
+
+    The filter on ``ingestion_timestamp`` is pushed down to the Parquet scan, so row groups
+    written before the mark are skipped. ``overlap_ms`` re-reads a margin before the mark so a
+    micro-batch that committed after its rows were stamped is not missed; re-reading is harmless
+    because the upsert and the quarantine are keyed.
+    """
+    if not incremental:
+        return bronze
+    mark = (read_table(spark, paths.watermarks, schemas.WATERMARK)
+            .where(F.col("job") == job).agg(F.max("high_water_ms")).first()[0])
+    return bronze if mark is None else bronze.where(F.col("ingestion_timestamp") >= mark - overlap_ms)
+
+
+def _advance_watermark(spark: SparkSession, classified: DataFrame, paths: LakePaths, job: str,
+                       now: int) -> None:
+    mark = classified.agg(F.max("ingestion_timestamp").alias("high_water_ms"))
+    append(mark.where(F.col("high_water_ms").isNotNull())
+           .select(F.lit(job).alias("job"), "high_water_ms", F.lit(now).cast("bigint").alias("run_timestamp")),
+           paths.watermarks)
+
+
 def refresh_silver_trades(spark: SparkSession, bronze_path: str, rate_responses_path: str,
                           lake_root: str, now_ms: int | None = None,
-                          keys: Sequence[str] = trades.DEFAULT_KEYS) -> DataFrame:
+                          keys: Sequence[str] = trades.DEFAULT_KEYS, incremental: bool = False,
+                          overlap_ms: int = 3_600_000) -> DataFrame:
     """Hourly job: bronze trades to silver trades, rejected rows quarantined, counts recorded.
 
-    Reads all of bronze (late rows count like any other), upserts silver on ``keys``
-    partitioned by symbol and partition date, appends only new quarantine rows. A missing
-    bronze table leaves everything untouched. Returns the ``(symbol, partition_date)`` pairs
-    rewritten.
+    Reads all of bronze, or with ``incremental`` only rows ingested since the last run (late rows
+    are new rows, whatever their event date). Upserts silver on ``keys`` partitioned by symbol
+    and partition date and appends only new quarantine rows, so both modes give the same table.
+    A missing bronze table leaves everything untouched. Returns the ``(symbol, trade_date)``
+    pairs of the rows written and of the versions they replaced: the candle days to rebuild.
     """
     use_utc(spark)
     paths, now = LakePaths(lake_root), _now_ms(now_ms)
-    bronze = read_table(spark, bronze_path, schemas.BRONZE)
+    bronze = _since_watermark(spark, read_table(spark, bronze_path, schemas.BRONZE), paths,
+                              "silver_trades", incremental, overlap_ms)
     classified = _classify_staged(spark, trades.classify_trades(bronze))
     _quarantine_new(spark, trades.quarantine_rows(classified, TRADE_TABLE, F.lit(now)),
                     paths.quarantine_trades)
     rates = fx.parse_rates(read_table(spark, rate_responses_path, schemas.RATE_RESPONSE))
     silver = fx.convert_prices(trades.dedup_trades(classified, keys), rates)
-    affected = upsert(spark, silver, paths.silver_trades, schemas.SILVER_TRADE, list(keys),
-                      ["symbol", "partition_date"], sort_by=["trade_timestamp", "trade_id"])
+    touched = upsert(spark, silver, paths.silver_trades, schemas.SILVER_TRADE, list(keys),
+                     ["symbol", "partition_date"], sort_by=["trade_timestamp", "trade_id"],
+                     report_by=["symbol", "trade_date"])
     _record_counts(spark, classified, keys, TRADE_TABLE, "silver_trades", paths, now)
-    return affected
+    _advance_watermark(spark, classified, paths, "silver_trades", now)
+    return touched
 
 
 def refresh_silver_quotes(spark: SparkSession, bronze_path: str, lake_root: str,
                           now_ms: int | None = None,
-                          keys: Sequence[str] = quotes.DEFAULT_KEYS) -> DataFrame:
-    """Hourly job: bronze quotes to deduplicated silver quotes with spread, as for trades."""
+                          keys: Sequence[str] = quotes.DEFAULT_KEYS, incremental: bool = False,
+                          overlap_ms: int = 3_600_000) -> DataFrame:
+    """Hourly job: bronze quotes to deduplicated silver quotes with spread, as for trades.
+
+    Returns the ``(symbol, partition_date)`` pairs written or replaced: the metric days to rebuild.
+    """
     use_utc(spark)
     paths, now = LakePaths(lake_root), _now_ms(now_ms)
-    bronze = read_table(spark, bronze_path, schemas.BRONZE)
+    bronze = _since_watermark(spark, read_table(spark, bronze_path, schemas.BRONZE), paths,
+                              "silver_book_ticker", incremental, overlap_ms)
     classified = _classify_staged(spark, quotes.classify_quotes(bronze))
     _quarantine_new(spark, trades.quarantine_rows(classified, QUOTE_TABLE, F.lit(now)),
                     paths.quarantine_quotes)
     silver = quotes.dedup_quotes(classified, keys)
-    affected = upsert(spark, silver, paths.silver_quotes, schemas.SILVER_QUOTE, list(keys),
-                      ["symbol", "partition_date"], sort_by=["update_id"])
+    touched = upsert(spark, silver, paths.silver_quotes, schemas.SILVER_QUOTE, list(keys),
+                     ["symbol", "partition_date"], sort_by=["update_id"])
     _record_counts(spark, classified, keys, QUOTE_TABLE, "silver_book_ticker", paths, now)
-    return affected
+    _advance_watermark(spark, classified, paths, "silver_book_ticker", now)
+    return touched
 
 
 def _record_counts(spark, classified, keys, source_table, job, paths, now) -> None:

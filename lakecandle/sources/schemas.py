@@ -119,3 +119,6 @@ RUN_LEDGER = _schema(
 
 # Bronze rows as the ingest writes them: the topic is kept so a row can be traced to its record.
 BRONZE_INGESTED = StructType(BRONZE.fields + [StructField("topic", S, True)])
+
+# High-water mark of bronze ingestion time processed by an incremental job.
+WATERMARK = _schema(("job", S), ("high_water_ms", L), ("run_timestamp", L))

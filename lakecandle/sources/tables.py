@@ -157,30 +157,36 @@ def upsert(
     partition_by: Sequence[str],
     sort_by: Sequence[str] = (),
     fmt: str = "parquet",
+    report_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Merge ``source`` into the table at ``path`` on ``keys``.
 
     A matched key takes all of the source row's columns, an unmatched source row is inserted and
     other target rows stay. Only partitions holding a source row or the old version of a source key
     are rewritten; the merged rows are staged first because they are read from the partitions they
-    replace. Creates the table when it is missing. Returns the (symbol, partition) pairs that were
-    rewritten together with the keys' old partitions, for callers that rebuild dependent tables.
-    Assumes a single writer per table.
+    replace. Creates the table when it is missing. Assumes a single writer per table.
+
+    Returns the distinct ``report_by`` values (default: the partition columns) of the source rows
+    and of the old versions they replaced, staged before the overwrite, so callers can rebuild
+    exactly the dependent rows.
     """
     keys, partition_by = list(keys), list(partition_by)
+    report_by = list(report_by or partition_by)
     source = source.select(*[F.col(f.name) for f in schema.fields])
     if not table_exists(spark, path, schema, fmt):
+        touched = _stage(spark, source.select(*report_by).dropDuplicates(), fmt)
         replace_partitions(source, path, partition_by, sort_by, fmt)
-        return source.select(*partition_by).dropDuplicates()
+        return touched
     target = read_table(spark, path, schema, fmt, with_folder=True)
     source_keys = source.select(*keys).dropDuplicates()
     old_versions = target.join(source_keys, keys, "left_semi")
     affected = (source.select(*partition_by).unionByName(old_versions.select(*partition_by))
                 .dropDuplicates())
+    touched = _stage(spark, source.select(*report_by).unionByName(old_versions.select(*report_by))
+                     .dropDuplicates(), fmt)
     kept = (target.join(affected, partition_by, "left_semi")
             .join(source_keys, keys, "left_anti"))
     merged = _stage(spark, kept.drop("_folder").unionByName(source), fmt)
     emptied = _partition_dirs(target.join(affected, partition_by, "left_semi"), partition_by)
-    affected = _stage(spark, affected, fmt)
     replace_partitions(merged, path, partition_by, sort_by, fmt, emptied)
-    return affected
+    return touched

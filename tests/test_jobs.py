@@ -141,3 +141,25 @@ def test_live_candles_agree_with_batch_for_closed_windows(spark, tiny):
     assert len(both) >= 0.9 * len(batch)
     assert (both.high_live >= both.low_batch).all()
     assert pd.api.types.is_datetime64_any_dtype(live.trade_dt)
+
+
+def test_incremental_medallion_equals_full_refresh(spark, tiny, scratch):
+    early, late = _split(spark, tiny, "bronze_trades", scratch)
+    q_early, q_late = _split(spark, tiny, "bronze_quotes", scratch)
+    landing_t, landing_q = f"{scratch}/landing_trades", f"{scratch}/landing_quotes"
+    rates = f"{tiny}/rate_responses.parquet"
+    lake = f"{scratch}/lake"
+    spark.read.parquet(early).write.parquet(landing_t)
+    spark.read.parquet(q_early).write.parquet(landing_q)
+    gold.medallion_refresh_job(spark, landing_t, landing_q, rates, lake, incremental=True)
+    # The later rows land next to the earlier ones; the next run reads only what is new.
+    spark.read.parquet(late).write.mode("append").parquet(landing_t)
+    spark.read.parquet(q_late).write.mode("append").parquet(landing_q)
+    counts = {r["table_name"]: r["row_count"] for r in
+              gold.medallion_refresh_job(spark, landing_t, landing_q, rates, lake, incremental=True).collect()}
+    assert rows_of(gold.read_fact_ohlcv(spark, lake).select(*C.CANDLE_COLUMNS), ["symbol", "trade_dt"]) == \
+        rows_of(gold.ohlcv_candles_1m(spark, tiny), ["symbol", "trade_dt"])
+    assert rows_of(gold.read_fact_metrics(spark, lake).select(*C.METRIC_COLUMNS), ["symbol", "partition_date"]) == \
+        rows_of(gold.spread_metrics_daily(spark, tiny), ["symbol", "partition_date"])
+    assert counts["silver_trades"] == silver.trade_dedup(spark, tiny).count()
+    assert counts["quarantine_book_ticker"] == silver.quote_quarantine(spark, tiny).count()
