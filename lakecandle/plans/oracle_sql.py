@@ -316,7 +316,7 @@ SELECT source_table, rejection_reason, partition_date, count(*) AS rejected FROM
 ) GROUP BY ALL
 """
 
-REFERENCE_SQL: dict[str, str] = {
+ORACLE_SQL: dict[str, str] = {
     "trade_classify": CLASSIFIED_TRADES,
     "trade_dedup": f"""SELECT trade_id, symbol, price, quantity, trade_timestamp, is_buyer_maker,
                               partition_date, partition_hour, trade_date FROM ({DEDUPED_TRADES})""",

@@ -1,4 +1,4 @@
-"""Spark queries against the DuckDB reference SQL on real and odd tables."""
+"""Spark queries against the DuckDB SQL on real and odd tables."""
 
 import os
 
@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from lakecandle.plans import analytics, gold, operations, silver
-from lakecandle.plans.reference_sql import REFERENCE_SQL
+from lakecandle.plans.oracle_sql import ORACLE_SQL
 from tests.test_queries_against_pandas import assert_frames
 
 TABLES = ["bronze_trades", "bronze_quotes", "topic_messages", "feed_frames", "rate_responses",
@@ -55,14 +55,14 @@ def _naive(df):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_matches_reference_sql(spark, data_root, scale, name):
+def test_query_matches_duckdb_sql(spark, data_root, scale, name):
     folder = os.path.join(data_root, scale)
     if not os.path.isdir(folder):
         pytest.skip("tables absent")
-    assert set(QUERIES) == set(REFERENCE_SQL)
+    assert set(QUERIES) == set(ORACLE_SQL)
     query, keys = QUERIES[name]
     got = _naive(query(spark, folder).toPandas())
-    expected = _naive(duck(folder, REFERENCE_SQL[name]))
+    expected = _naive(duck(folder, ORACLE_SQL[name]))
     if "exchange_date" in expected:
         expected["exchange_date"] = pd.to_datetime(expected["exchange_date"]).dt.date
     assert_frames(got, expected, keys, rel=1e-7)
