@@ -125,7 +125,7 @@ def overwrite_all_partitions(
     fmt: str = "parquet",
 ) -> None:
     """Rebuild a fact table from scratch: every partition is replaced, stale ones are emptied."""
-    staged = _stage(spark, df, fmt)
+    staged = df
     before = read_table(spark, path, schema, fmt, with_folder=True)
     emptied = _partition_dirs(before, partition_by) if table_exists(spark, path, schema, fmt) else None
     replace_partitions(staged, path, partition_by, sort_by, fmt, emptied)
@@ -172,7 +172,9 @@ def upsert(
     """
     keys, partition_by = list(keys), list(partition_by)
     report_by = list(report_by or partition_by)
-    source = source.select(*[F.col(f.name) for f in schema.fields])
+    # The source is read several times below; staging it once keeps its upstream (dedup, joins)
+    # from running again for each read.
+    source = _stage(spark, source.select(*[F.col(f.name) for f in schema.fields]), fmt)
     if not table_exists(spark, path, schema, fmt):
         touched = _stage(spark, source.select(*report_by).dropDuplicates(), fmt)
         replace_partitions(source, path, partition_by, sort_by, fmt)
