@@ -316,6 +316,82 @@ SELECT source_table, rejection_reason, partition_date, count(*) AS rejected FROM
 ) GROUP BY ALL
 """
 
+
+QUALITY_GATE = f"""
+WITH t AS (SELECT * FROM ({CLASSIFIED_TRADES})), q AS (SELECT * FROM ({CLASSIFIED_QUOTES})),
+     tk AS (SELECT * FROM ({DEDUPED_TRADES})),
+     counts AS (
+  SELECT 'trades_parse_errors' AS check_name, (SELECT count_if(starts_with(rejection_reason, 'PARSING_ERROR')) FROM t) AS violations
+  UNION ALL SELECT 'quotes_parse_errors', (SELECT count_if(starts_with(rejection_reason, 'PARSING_ERROR')) FROM q)
+  UNION ALL SELECT 'trades_bad_price', (SELECT count_if(rejection_reason = 'INVALID_PRICE_NON_POSITIVE') FROM t)
+  UNION ALL SELECT 'quotes_bad_price', (SELECT count_if(rejection_reason = 'INVALID_BID_ASK_PRICE_NEGATIVE') FROM q)
+  UNION ALL SELECT 'trades_duplicates', (SELECT count_if(rejection_reason IS NULL) FROM t) - (SELECT count(*) FROM tk)
+  UNION ALL SELECT 'quotes_duplicates', (SELECT count_if(rejection_reason IS NULL) FROM q) - (SELECT count(*) FROM ({DEDUPED_QUOTES}))
+  UNION ALL SELECT 'trades_late', (SELECT count_if(ingestion_timestamp - trade_timestamp > 3600000) FROM tk)
+  UNION ALL SELECT 'fx_fallback', (SELECT count_if(fx_source IN ('fallback', 'backfill')) FROM ({ASOF_RATES}))
+)
+SELECT check_name, violations::BIGINT AS violations, violations <= 0 AS passed FROM counts
+"""
+
+
+def resample_sql(every_ms: int, label: str) -> str:
+    """Coarser candles rolled up from the one-minute candles."""
+    return f"""
+SELECT symbol, epoch_ms(start) AS trade_dt,
+       first(open ORDER BY trade_dt) AS open, max(high) AS high, min(low) AS low,
+       last(close ORDER BY trade_dt) AS close, sum(volume) AS volume,
+       first(open_brl ORDER BY trade_dt) AS open_brl, max(high_brl) AS high_brl,
+       min(low_brl) AS low_brl, last(close_brl ORDER BY trade_dt) AS close_brl,
+       sum(trade_count)::BIGINT AS trade_count, strftime(epoch_ms(start), '%Y-%m-%d') AS partition_date,
+       '{label}' AS every
+FROM (SELECT *, epoch_ms(trade_dt) - epoch_ms(trade_dt) % {every_ms} AS start FROM ({candles_sql(60_000)}))
+GROUP BY symbol, start
+"""
+
+
+CANDLE_RESAMPLE = " UNION ALL ".join(
+    f"({resample_sql(ms, label)})" for ms, label in
+    ((300_000, "5 minutes"), (900_000, "15 minutes"), (3_600_000, "1 hour"), (86_400_000, "1 day")))
+
+MARKET_DAILY_STAR = f"""
+SELECT d.symbol, strftime(d.trade_dt, '%Y-%m-%d') AS day, d.open, d.high, d.low, d.close, d.volume,
+       d.close_brl, d.trade_count, m.avg_spread, m.max_spread, m.min_spread, m.avg_bid_price,
+       m.avg_ask_price, m.ticker_count
+FROM ({resample_sql(86_400_000, "1 day")}) d
+LEFT JOIN ({spread_sql("symbol, partition_date")}) m
+  ON m.symbol = d.symbol AND m.partition_date = strftime(d.trade_dt, '%Y-%m-%d')
+"""
+
+# Every element of every kline response that is itself an array, typed by position.
+PARSED_KLINES = r"""
+SELECT upper(trim(symbol)) AS symbol, "interval", pos,
+  TRY_CAST(json_extract_string(el, '$[0]') AS BIGINT) AS open_time,
+  TRY_CAST(json_extract_string(el, '$[1]') AS DOUBLE) AS open,
+  TRY_CAST(json_extract_string(el, '$[2]') AS DOUBLE) AS high,
+  TRY_CAST(json_extract_string(el, '$[3]') AS DOUBLE) AS low,
+  TRY_CAST(json_extract_string(el, '$[4]') AS DOUBLE) AS close,
+  TRY_CAST(json_extract_string(el, '$[5]') AS DOUBLE) AS volume,
+  TRY_CAST(json_extract_string(el, '$[6]') AS BIGINT) AS close_time,
+  TRY_CAST(json_extract_string(el, '$[7]') AS DOUBLE) AS quote_asset_volume,
+  TRY_CAST(json_extract_string(el, '$[8]') AS BIGINT) AS number_of_trades,
+  TRY_CAST(json_extract_string(el, '$[9]') AS DOUBLE) AS taker_buy_base_asset_volume,
+  TRY_CAST(json_extract_string(el, '$[10]') AS DOUBLE) AS taker_buy_quote_asset_volume,
+  fetched_at
+FROM (
+  SELECT k.symbol, k."interval", k.fetched_at, i AS pos, json_extract(k.body, '$[' || i || ']') AS el
+  FROM kline_responses k,
+       range(CASE WHEN json_valid(k.body) AND json_type(k.body) = 'ARRAY'
+                  THEN json_array_length(k.body) ELSE 0 END::BIGINT) t(i)
+) WHERE json_type(el) = 'ARRAY'
+"""
+
+LATEST_KLINES = f"""
+SELECT * EXCLUDE (pos, fetched_at, rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, "interval", open_time ORDER BY fetched_at DESC, pos DESC) AS rn
+  FROM ({PARSED_KLINES}) WHERE open_time IS NOT NULL
+) WHERE rn = 1
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "trade_classify": CLASSIFIED_TRADES,
     "trade_dedup": f"""SELECT trade_id, symbol, price, quantity, trade_timestamp, is_buyer_maker,
@@ -338,4 +414,9 @@ ORACLE_SQL: dict[str, str] = {
     "silver_stage_counts": SILVER_STAGE_COUNTS,
     "rejection_summary_daily": REJECTION_SUMMARY,
     "fx_rate_revisions": RATE_REVISIONS,
+    "quality_gate": QUALITY_GATE,
+    "candle_resample": CANDLE_RESAMPLE,
+    "market_daily_star": MARKET_DAILY_STAR,
+    "kline_parse": f"SELECT * EXCLUDE (pos) FROM ({PARSED_KLINES})",
+    "kline_latest": LATEST_KLINES,
 }

@@ -6,7 +6,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from lakecandle.plans import analytics, gold, operations, silver
+from lakecandle.plans import analytics, gold, history, operations, quality, silver
 from lakecandle.plans.oracle_sql import ORACLE_SQL
 from tests.test_queries_against_pandas import assert_frames
 
@@ -32,6 +32,11 @@ QUERIES = {
     "duplicate_trade_report": (silver.duplicate_trade_report, ["symbol", "trade_id"]),
     "silver_stage_counts": (silver.silver_stage_counts, ["source_table"]),
     "fx_rate_revisions": (silver.fx_rate_revisions, ["exchange_date"]),
+    "quality_gate": (quality.quality_gate, ["check_name"]),
+    "candle_resample": (gold.candle_resample, ["every", "symbol", "trade_dt"]),
+    "market_daily_star": (analytics.market_daily_star, ["symbol", "day"]),
+    "kline_parse": (history.kline_parse, ["symbol", "interval", "fetched_at", "open_time", "close", "volume"]),
+    "kline_latest": (history.kline_latest, ["symbol", "interval", "open_time"]),
     "rejection_summary_daily": (silver.rejection_summary_daily, ["source_table", "rejection_reason", "partition_date"]),
 }
 
