@@ -108,8 +108,12 @@ def replace_partitions(
     out = df.hint("rebalance", *partition_by)
     if sort_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
-    (out.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by).save(path))
+    if table_exists(df.sparkSession, path, df.schema, fmt):
+        (out.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_by).save(path))
+    else:
+        # A new table has nothing to replace: a plain write skips the staging-and-rename pass.
+        out.write.format(fmt).mode("append").partitionBy(*partition_by).save(path)
     empty = df.sparkSession.createDataFrame([], df.drop(*partition_by).schema)
     for folder in gone_folders:
         empty.write.format(fmt).mode("overwrite").save(folder)
