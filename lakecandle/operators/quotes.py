@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakecandle.functions import payload as P
-from lakecandle.operators.trades import LINEAGE, PARSING_ERROR, newest_per_key, rejected, valid
+from lakecandle.operators.trades import LINEAGE, PARSING_ERROR, newest_per_key, valid
 
 INVALID_BID_ASK = "INVALID_BID_ASK_PRICE_NEGATIVE"
 TYPED = ["update_id", "symbol", "best_bid_price", "best_bid_qty", "best_ask_price", "best_ask_qty",
@@ -82,6 +82,3 @@ def crossed_quote_report(quotes: DataFrame) -> DataFrame:
                  F.count_if((F.col("best_bid_price") == 0) | (F.col("best_ask_price") == 0)).alias("zero_price"),
                  F.count_if((F.col("best_bid_qty") < 0) | (F.col("best_ask_qty") < 0)).alias("negative_size")))
 
-
-__all__ = ["classify_quotes", "quote_spreads", "dedup_quotes", "crossed_quote_report", "rejected",
-           "valid", "INVALID_BID_ASK"]

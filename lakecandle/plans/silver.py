@@ -17,7 +17,7 @@ from lakecandle.operators import fx, quotes, trades
 from lakecandle.plans import inputs
 from lakecandle.session import fresh_folder, use_utc
 from lakecandle.sources import schemas
-from lakecandle.sources.tables import _stage, append, read_input, read_table, upsert
+from lakecandle.sources.tables import append, drop_stage, read_input, read_table, stage_to, upsert
 
 SILVER_TRADE_COLUMNS = trades.TYPED + ["usd_brl", "exchange_date", "fx_source", "price_brl"]
 TRADE_TABLE, QUOTE_TABLE = "bronze_trades", "bronze_book_ticker"
@@ -169,14 +169,14 @@ def _now_ms(now_ms: int | None) -> int:
     return int(time.time() * 1000) if now_ms is None else now_ms
 
 
-def _classify_staged(spark: SparkSession, classified: DataFrame) -> DataFrame:
+def _classify_staged(spark: SparkSession, classified: DataFrame) -> tuple[DataFrame, str]:
     """Classify once and keep the result as a written table for the job's several readers.
 
     Valid rows drop their raw JSON (the typed columns carry it), so the staged table is about
     the size of silver. Writing it also cuts the lineage: a lost executor re-reads the stage
     instead of re-parsing bronze.
     """
-    return _stage(spark, classified.withColumn(
+    return stage_to(spark, classified.withColumn(
         "raw_json", F.when(F.col("rejection_reason").isNotNull(), F.col("raw_json"))))
 
 
@@ -220,7 +220,7 @@ def refresh_silver_trades(spark: SparkSession, bronze_path: str, rate_responses_
     paths, now = LakePaths(lake_root), _now_ms(now_ms)
     bronze = _since_watermark(spark, read_table(spark, bronze_path, schemas.BRONZE), paths,
                               "silver_trades", incremental, overlap_ms)
-    classified = _classify_staged(spark, trades.classify_trades(bronze))
+    classified, stage = _classify_staged(spark, trades.classify_trades(bronze))
     _quarantine_new(spark, trades.quarantine_rows(classified, TRADE_TABLE, F.lit(now)),
                     paths.quarantine_trades)
     rates = fx.parse_rates(read_table(spark, rate_responses_path, schemas.RATE_RESPONSE))
@@ -230,6 +230,7 @@ def refresh_silver_trades(spark: SparkSession, bronze_path: str, rate_responses_
                      report_by=["symbol", "trade_date"])
     _record_counts(spark, classified, keys, TRADE_TABLE, "silver_trades", paths, now)
     _advance_watermark(spark, classified, paths, "silver_trades", now)
+    drop_stage(stage)
     return touched
 
 
@@ -245,7 +246,7 @@ def refresh_silver_quotes(spark: SparkSession, bronze_path: str, lake_root: str,
     paths, now = LakePaths(lake_root), _now_ms(now_ms)
     bronze = _since_watermark(spark, read_table(spark, bronze_path, schemas.BRONZE), paths,
                               "silver_book_ticker", incremental, overlap_ms)
-    classified = _classify_staged(spark, quotes.classify_quotes(bronze))
+    classified, stage = _classify_staged(spark, quotes.classify_quotes(bronze))
     _quarantine_new(spark, trades.quarantine_rows(classified, QUOTE_TABLE, F.lit(now)),
                     paths.quarantine_quotes)
     silver = quotes.dedup_quotes(classified, keys)
@@ -253,6 +254,7 @@ def refresh_silver_quotes(spark: SparkSession, bronze_path: str, lake_root: str,
                      ["symbol", "partition_date"], sort_by=["update_id"])
     _record_counts(spark, classified, keys, QUOTE_TABLE, "silver_book_ticker", paths, now)
     _advance_watermark(spark, classified, paths, "silver_book_ticker", now)
+    drop_stage(stage)
     return touched
 
 

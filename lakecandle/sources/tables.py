@@ -135,18 +135,27 @@ def overwrite_all_partitions(
     replace_partitions(staged, path, partition_by, sort_by, fmt, emptied)
 
 
-def _stage(spark: SparkSession, df: DataFrame, fmt: str = "parquet") -> DataFrame:
-    """Write ``df`` to a fresh folder under the checkpoint root and read it back.
+def stage_to(spark: SparkSession, df: DataFrame, fmt: str = "parquet") -> tuple[DataFrame, str]:
+    """Write ``df`` to a fresh folder under the checkpoint root; return it read back, and the folder.
 
-    Cuts the lineage before a table is overwritten with rows computed from itself.
+    Cuts the lineage before a table is overwritten with rows computed from itself, and keeps
+    a frame that is read several times from being recomputed (or lost with an executor).
     """
     folder = fresh_folder(spark, "stage")
     df.write.format(fmt).mode("overwrite").save(folder)
-    return spark.read.format(fmt).schema(df.schema).load(folder)
+    return spark.read.format(fmt).schema(df.schema).load(folder), folder
+
+
+def _stage(spark: SparkSession, df: DataFrame, fmt: str = "parquet") -> DataFrame:
+    return stage_to(spark, df, fmt)[0]
 
 
 def drop_stage(folder: str) -> None:
-    """Remove a staging folder this process created, when it is on the local filesystem."""
+    """Remove a staging folder this run created once nothing reads it any more.
+
+    Only folders on the local filesystem are removed here; on shared storage the checkpoint
+    root's retention policy clears them.
+    """
     local = local_path(folder)
     if local is not None:
         shutil.rmtree(local, ignore_errors=True)
@@ -178,10 +187,11 @@ def upsert(
     report_by = list(report_by or partition_by)
     # The source is read several times below; staging it once keeps its upstream (dedup, joins)
     # from running again for each read.
-    source = _stage(spark, source.select(*[F.col(f.name) for f in schema.fields]), fmt)
+    source, source_folder = stage_to(spark, source.select(*[F.col(f.name) for f in schema.fields]), fmt)
     if not table_exists(spark, path, schema, fmt):
         touched = _stage(spark, source.select(*report_by).dropDuplicates(), fmt)
         replace_partitions(source, path, partition_by, sort_by, fmt)
+        drop_stage(source_folder)
         return touched
     target = read_table(spark, path, schema, fmt, with_folder=True)
     source_keys = source.select(*keys).dropDuplicates()
@@ -192,7 +202,9 @@ def upsert(
                      .dropDuplicates(), fmt)
     kept = (target.join(affected, partition_by, "left_semi")
             .join(source_keys, keys, "left_anti"))
-    merged = _stage(spark, kept.drop("_folder").unionByName(source), fmt)
+    merged, merged_folder = stage_to(spark, kept.drop("_folder").unionByName(source), fmt)
     emptied = _partition_dirs(target.join(affected, partition_by, "left_semi"), partition_by)
     replace_partitions(merged, path, partition_by, sort_by, fmt, emptied)
+    drop_stage(merged_folder)
+    drop_stage(source_folder)
     return touched

@@ -5,8 +5,6 @@ All rows here are made up for the tests.
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from lakecandle.operators import feed, fx, klines, operations, quality
 from lakecandle.sources import schemas
 
@@ -151,4 +149,3 @@ def test_offset_lag_at_cutoff(spark):
     assert (lag["end_offset"], lag["committed"], lag["lag"], lag["behind_records"]) == (10, 7, 3, 3)
     none = operations.offset_lag(spark.createDataFrame(rows, schemas.TOPIC_RECORD), t(2026, 3, 1)).first()
     assert none["committed"] == 5
-    assert F is not None
