@@ -392,6 +392,50 @@ SELECT * EXCLUDE (pos, fetched_at, rn) FROM (
 ) WHERE rn = 1
 """
 
+
+# Topic records with the bronze error they get (NULL when accepted) and the bronze symbol.
+CLASSIFIED_RECORDS = r"""
+WITH d AS (
+  SELECT topic, "partition"::BIGINT AS kafka_partition, "offset" AS kafka_offset, value,
+         TRY(decode(value)) AS text FROM topic_messages
+), j AS (
+  SELECT *, CASE WHEN text IS NOT NULL AND json_valid(text) AND json_type(text) = 'OBJECT' THEN text::JSON END AS j
+  FROM d
+), k AS (
+  SELECT *, json_type(j, '$.s') AS s_k, json_type(j, '$.E') AS e_k, json_type(j, '$.T') AS t_k,
+         TRY_CAST(json_extract(j, '$.E') AS DOUBLE) AS e_num, TRY_CAST(json_extract(j, '$.T') AS DOUBLE) AS t_num
+  FROM j
+), c AS (
+  SELECT *,
+    e_k IS NOT NULL AND e_k <> 'NULL' AND NOT (e_k IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND e_num = 0) AS use_e,
+    t_k IS NOT NULL AND t_k <> 'NULL' AND NOT (t_k IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND t_num = 0) AS use_t
+  FROM k
+)
+SELECT topic, kafka_partition, kafka_offset,
+  CASE WHEN j IS NULL THEN 'PARSING_ERROR: json'
+       WHEN s_k IS NOT NULL AND s_k <> 'VARCHAR' THEN 'PARSING_ERROR: s'
+       WHEN use_e AND NOT (e_k IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND abs(e_num) <= 253402300799999) THEN 'PARSING_ERROR: E'
+       WHEN NOT use_e AND use_t AND NOT (t_k IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND abs(t_num) <= 253402300799999) THEN 'PARSING_ERROR: T'
+  END AS error,
+  CASE WHEN s_k IS NULL OR json_extract_string(j, '$.s') = '' THEN 'unknown'
+       ELSE lower(json_extract_string(j, '$.s')) END AS symbol
+FROM c
+"""
+
+INGEST_STAGE_COUNTS = f"""
+SELECT topic, count(*) AS records_read, count_if(error IS NULL) AS bronze_rows,
+       count_if(error IS NOT NULL) AS dead_letters,
+       count_if(error IS NULL AND symbol = 'unknown') AS unknown_symbol
+FROM ({CLASSIFIED_RECORDS}) GROUP BY topic
+"""
+
+BRONZE_TABLE_ROUTE = f"""
+SELECT topic, kafka_partition, kafka_offset,
+       CASE WHEN contains(topic, 'trades') THEN 'trades'
+            WHEN contains(topic, 'book_ticker') THEN 'book_ticker' ELSE 'unknown' END AS bronze_table
+FROM ({CLASSIFIED_RECORDS}) WHERE error IS NULL
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "trade_classify": CLASSIFIED_TRADES,
     "trade_dedup": f"""SELECT trade_id, symbol, price, quantity, trade_timestamp, is_buyer_maker,
@@ -419,4 +463,6 @@ ORACLE_SQL: dict[str, str] = {
     "market_daily_star": MARKET_DAILY_STAR,
     "kline_parse": f"SELECT * EXCLUDE (pos) FROM ({PARSED_KLINES})",
     "kline_latest": LATEST_KLINES,
+    "ingest_stage_counts": INGEST_STAGE_COUNTS,
+    "bronze_table_route": BRONZE_TABLE_ROUTE,
 }

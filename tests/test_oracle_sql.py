@@ -6,7 +6,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from lakecandle.plans import analytics, gold, history, operations, quality, silver
+from lakecandle.plans import analytics, feed, gold, history, operations, quality, silver
 from lakecandle.plans.oracle_sql import ORACLE_SQL
 from tests.test_queries_against_pandas import assert_frames
 
@@ -37,6 +37,8 @@ QUERIES = {
     "market_daily_star": (analytics.market_daily_star, ["symbol", "day"]),
     "kline_parse": (history.kline_parse, ["symbol", "interval", "fetched_at", "open_time", "close", "volume"]),
     "kline_latest": (history.kline_latest, ["symbol", "interval", "open_time"]),
+    "ingest_stage_counts": (feed.ingest_stage_counts, ["topic"]),
+    "bronze_table_route": (feed.bronze_table_route, ["topic", "kafka_partition", "kafka_offset"]),
     "rejection_summary_daily": (silver.rejection_summary_daily, ["source_table", "rejection_reason", "partition_date"]),
 }
 
