@@ -436,6 +436,40 @@ SELECT topic, kafka_partition, kafka_offset,
 FROM ({CLASSIFIED_RECORDS}) WHERE error IS NULL
 """
 
+
+CANDLE_GAPS = f"""
+SELECT symbol, prev_dt + INTERVAL 1 MINUTE AS gap_start, trade_dt - INTERVAL 1 MINUTE AS gap_end,
+       (epoch_ms(trade_dt) - epoch_ms(prev_dt)) // 60000 - 1 AS minutes
+FROM (SELECT symbol, trade_dt, lag(trade_dt) OVER (PARTITION BY symbol ORDER BY trade_dt) AS prev_dt
+      FROM ({candles_sql(60_000)}))
+WHERE prev_dt IS NOT NULL AND epoch_ms(trade_dt) - epoch_ms(prev_dt) > 60000
+"""
+
+PRICE_CHANGE_24H = f"""
+WITH c AS ({candles_sql(60_000)}),
+     l AS (SELECT symbol, max(trade_dt) AS last_dt, arg_max(close, trade_dt) AS last_close,
+                  arg_max(close_brl, trade_dt) AS last_close_brl FROM c GROUP BY symbol),
+     p AS (SELECT c.symbol, max(c.trade_dt) AS prior_dt, arg_max(c.close, c.trade_dt) AS prior_close,
+                  arg_max(c.close_brl, c.trade_dt) AS prior_close_brl
+           FROM c JOIN l USING (symbol) WHERE c.trade_dt <= l.last_dt - INTERVAL 24 HOUR GROUP BY c.symbol)
+SELECT l.symbol, last_dt, last_close, last_close_brl, prior_dt, prior_close, prior_close_brl,
+       CASE WHEN prior_close <> 0 THEN 100 * (last_close / prior_close - 1) END AS change_pct,
+       CASE WHEN prior_close_brl <> 0 THEN 100 * (last_close_brl / prior_close_brl - 1) END AS change_brl_pct
+FROM l LEFT JOIN p USING (symbol)
+"""
+
+VOLATILITY = f"""
+SELECT symbol, day, count(r) AS returns, stddev_samp(r) AS vol_usd, stddev_samp(rb) AS vol_brl,
+       stddev_samp(rb) - stddev_samp(r) AS vol_diff
+FROM (
+  SELECT symbol, trade_dt::DATE AS day,
+         CASE WHEN close > 0 AND prev_close > 0 THEN ln(close / prev_close) END AS r,
+         CASE WHEN close_brl > 0 AND prev_close_brl > 0 THEN ln(close_brl / prev_close_brl) END AS rb
+  FROM (SELECT *, lag(close) OVER w AS prev_close, lag(close_brl) OVER w AS prev_close_brl
+        FROM ({candles_sql(60_000)}) WINDOW w AS (PARTITION BY symbol ORDER BY trade_dt))
+) GROUP BY symbol, day
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "trade_classify": CLASSIFIED_TRADES,
     "trade_dedup": f"""SELECT trade_id, symbol, price, quantity, trade_timestamp, is_buyer_maker,
@@ -465,4 +499,7 @@ ORACLE_SQL: dict[str, str] = {
     "kline_latest": LATEST_KLINES,
     "ingest_stage_counts": INGEST_STAGE_COUNTS,
     "bronze_table_route": BRONZE_TABLE_ROUTE,
+    "candle_gap_minutes": CANDLE_GAPS,
+    "price_change_24h": PRICE_CHANGE_24H,
+    "volatility_usd_brl": VOLATILITY,
 }

@@ -38,6 +38,9 @@ QUERIES = {
     "kline_parse": (history.kline_parse, ["symbol", "interval", "fetched_at", "open_time", "close", "volume"]),
     "kline_latest": (history.kline_latest, ["symbol", "interval", "open_time"]),
     "ingest_stage_counts": (feed.ingest_stage_counts, ["topic"]),
+    "candle_gap_minutes": (analytics.candle_gap_minutes, ["symbol", "gap_start"]),
+    "price_change_24h": (analytics.price_change_24h, ["symbol"]),
+    "volatility_usd_brl": (analytics.volatility_usd_brl, ["symbol", "day"]),
     "bronze_table_route": (feed.bronze_table_route, ["topic", "kafka_partition", "kafka_offset"]),
     "rejection_summary_daily": (silver.rejection_summary_daily, ["source_table", "rejection_reason", "partition_date"]),
 }
@@ -70,6 +73,7 @@ def test_query_matches_duckdb_sql(spark, data_root, scale, name):
     query, keys = QUERIES[name]
     got = _naive(query(spark, folder).toPandas())
     expected = _naive(duck(folder, ORACLE_SQL[name]))
-    if "exchange_date" in expected:
-        expected["exchange_date"] = pd.to_datetime(expected["exchange_date"]).dt.date
-    assert_frames(got, expected, keys, rel=1e-7)
+    for col in ("exchange_date", "day"):
+        if col in expected and col in got and not isinstance(got[col].iloc[0] if len(got) else "", str):
+            expected[col] = pd.to_datetime(expected[col]).dt.date
+    assert_frames(got, expected, keys, rel=1e-6 if name == "volatility_usd_brl" else 1e-7)
