@@ -470,6 +470,18 @@ FROM (
 ) GROUP BY symbol, day
 """
 
+
+KLINE_LIVE_RECONCILE = f"""
+SELECT c.symbol, c.trade_dt, c.open AS live_open, c.close AS live_close, c.volume AS live_volume,
+       c.trade_count AS live_trades, k.open AS kline_open, k.close AS kline_close,
+       k.volume AS kline_volume, k.number_of_trades AS kline_trades,
+       c.close - k.close AS close_diff, c.volume - k.volume AS volume_diff
+FROM ({candles_sql(60_000)}) c
+JOIN (SELECT lower(symbol) AS symbol, epoch_ms(open_time) AS trade_dt, open, close, volume, number_of_trades
+      FROM ({LATEST_KLINES}) WHERE "interval" = '1m') k
+  ON c.symbol = k.symbol AND c.trade_dt = k.trade_dt
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "trade_classify": CLASSIFIED_TRADES,
     "trade_dedup": f"""SELECT trade_id, symbol, price, quantity, trade_timestamp, is_buyer_maker,
@@ -502,4 +514,5 @@ ORACLE_SQL: dict[str, str] = {
     "candle_gap_minutes": CANDLE_GAPS,
     "price_change_24h": PRICE_CHANGE_24H,
     "volatility_usd_brl": VOLATILITY,
+    "kline_live_reconcile": KLINE_LIVE_RECONCILE,
 }

@@ -39,6 +39,7 @@ QUERIES = {
     "kline_latest": (history.kline_latest, ["symbol", "interval", "open_time"]),
     "ingest_stage_counts": (feed.ingest_stage_counts, ["topic"]),
     "candle_gap_minutes": (analytics.candle_gap_minutes, ["symbol", "gap_start"]),
+    "kline_live_reconcile": (history.kline_live_reconcile, ["symbol", "trade_dt"]),
     "price_change_24h": (analytics.price_change_24h, ["symbol"]),
     "volatility_usd_brl": (analytics.volatility_usd_brl, ["symbol", "day"]),
     "bronze_table_route": (feed.bronze_table_route, ["topic", "kafka_partition", "kafka_offset"]),
