@@ -18,13 +18,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-_OBJECT_START = r"^[ \t\r\n]*\{"
+_WHOLE_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+_OBJECT = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"
+_AFTER_OBJECT = r"\}[ \t\r\n]*[^ \t\r\n,\]}]"
+#: A decimal number as text; Java would also read type suffixes such as ``1.5d``.
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 OBJECT = "_is_object"
 
 
 def parse_object(text: Column) -> Column:
-    """The payload as a variant when it is a JSON object, else NULL (bad JSON, arrays, scalars)."""
-    return F.when(F.regexp_like(text, F.lit(_OBJECT_START)), F.try_parse_json(text))
+    """The payload as a variant when it is one JSON object, else NULL (bad JSON, arrays, scalars).
+
+    The parser stops at the end of the first value, so a payload with something after a brace that
+    can't follow it inside an object is checked again as the only element of an array.
+    """
+    alone = ~F.regexp_like(text, F.lit(_AFTER_OBJECT)) | (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+    return F.when(F.regexp_like(text, F.lit(_OBJECT)) & F.coalesce(alone, F.lit(False)), F.try_parse_json(text))
 
 
 def name_of(key: str, view: str) -> str:
@@ -42,6 +51,8 @@ def extract(df: DataFrame, text: Column, keep: Sequence[str],
     (``STRING``, ``BIGINT``, ``DOUBLE``, ``DECIMAL(p,s)``, ``BOOLEAN``, ``OBJECT<..>``...).
     ``_is_object`` tells whether the text was a JSON object at all.
     """
+    # Of a repeated key the last value counts, as JSON readers commonly have it.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     v = F.col("_v")
     cols = [v.isNotNull().alias(OBJECT)]
     for key, views in fields.items():
@@ -75,18 +86,25 @@ def is_number(key: str) -> Column:
     return k.isin(*_NUMBER_KINDS) | k.startswith("DECIMAL")
 
 
+def integer(key: str) -> Column:
+    """A whole number or its text (needs the ``bigint`` view); NULL for fractions and booleans."""
+    whole = kind(key).isin(*_WHOLE_KINDS, "STRING") | F.regexp_like(kind(key), F.lit(r"^DECIMAL\(\d+,0\)$"))
+    return F.when(whole, view(key, "bigint"))
+
+
 def finite(value: Column) -> Column:
     return ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
 
 
 def amount(key: str, default: float = 0.0) -> tuple[Column, Column]:
-    """A price or size that may be a number or a numeric string (needs the ``double`` view).
+    """A price or size that may be a number or a numeric string (needs ``double`` and ``string``).
 
-    Returns ``(value, bad)``: a missing field takes ``default``; an explicit null, a non-numeric
-    text, NaN or an infinity sets ``bad``.
+    Returns ``(value, bad)``: a missing field takes ``default``; an explicit null, a boolean, a
+    non-numeric text, NaN or an infinity sets ``bad``.
     """
     raw = view(key, "double")
-    bad = present(key) & (raw.isNull() | ~finite(raw))
+    numeric = is_number(key) | (is_string(key) & F.regexp_like(view(key, "string"), F.lit(_NUMBER)))
+    bad = present(key) & (raw.isNull() | ~finite(raw) | ~F.coalesce(numeric, F.lit(False)))
     return F.when(~present(key), F.lit(default)).otherwise(raw), bad
 
 

@@ -18,8 +18,8 @@ CLASSIFIED = TYPED + ["kafka_partition", "kafka_offset", "ingestion_timestamp",
 DEFAULT_KEYS = ("symbol", "update_id")
 
 
-QUOTE_FIELDS = {"u": ["bigint"], "b": ["double"], "a": ["double"], "B": ["double"],
-                "A": ["double"], "s": ["string"]}
+QUOTE_FIELDS = {"u": ["bigint"], "b": ["double", "string"], "a": ["double", "string"], "B": ["double", "string"],
+                "A": ["double", "string"], "s": ["string"]}
 
 
 def classify_quotes(bronze: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def classify_quotes(bronze: DataFrame) -> DataFrame:
     bid or ask price; then the sizes ``B`` and ``A`` parsed like prices; then ``s`` a string when
     present. Zero prices, crossed books and negative sizes are valid.
     """
-    u_raw = P.view("u", "bigint")
+    u_raw = P.integer("u")
     u_bad = P.present("u") & u_raw.isNull()
     update_id = F.coalesce(u_raw, F.lit(0).cast("bigint"))
     bid, bid_bad = P.amount("b")

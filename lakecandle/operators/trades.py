@@ -39,7 +39,7 @@ def _parse_error(name: str) -> Column:
     return F.lit(f"{PARSING_ERROR}: {name}")
 
 
-TRADE_FIELDS = {"t": ["bigint"], "p": ["double"], "q": ["double"], "T": ["bigint"],
+TRADE_FIELDS = {"t": ["bigint"], "p": ["double", "string"], "q": ["double", "string"], "T": ["bigint"],
                 "s": ["string"], "m": ["boolean"]}
 
 
@@ -51,10 +51,10 @@ def classify_trades(bronze: DataFrame) -> DataFrame:
     never null, NaN or infinite; ``T`` an integer, the ingestion time when missing; then price,
     quantity and time must be positive; then ``s`` must be a string when present.
     """
-    trade_id = P.view("t", "bigint")
+    trade_id = P.integer("t")
     price, price_bad = P.amount("p")
     qty, qty_bad = P.amount("q")
-    ts_raw = P.view("T", "bigint")
+    ts_raw = P.integer("T")
     ts = F.when(P.present("T"), ts_raw).otherwise(F.col("ingestion_timestamp"))
     ts_bad = P.present("T") & (ts_raw.isNull() | (F.abs(ts_raw) > F.lit(MAX_EPOCH_MS)))
     s_bad = P.present("s") & ~P.is_string("s")

@@ -17,7 +17,16 @@ from lakecandle.operators import fx, quotes, trades
 from lakecandle.plans import inputs
 from lakecandle.session import fresh_folder, use_utc
 from lakecandle.sources import schemas
-from lakecandle.sources.tables import append, drop_stage, read_input, read_table, stage_to, upsert
+from lakecandle.sources.tables import (
+    append,
+    drop_stage,
+    read_input,
+    read_new_files,
+    read_table,
+    stage_to,
+    table_exists,
+    upsert,
+)
 
 SILVER_TRADE_COLUMNS = trades.TYPED + ["usd_brl", "exchange_date", "fx_source", "price_brl"]
 TRADE_TABLE, QUOTE_TABLE = "bronze_trades", "bronze_book_ticker"
@@ -149,7 +158,7 @@ class LakePaths:
             "quarantine_quotes": "silver/quarantine_book_ticker",
             "stage_counts": "ops/stage_counts", "fact_ohlcv": "gold/fact_ohlcv_1m",
             "fact_metrics": "gold/fact_market_metrics", "klines": "history/klines",
-            "run_ledger": "ops/run_ledger", "watermarks": "ops/watermarks",
+            "run_ledger": "ops/run_ledger", "processed_files": "ops/processed_files", "fx_alerts": "ops/fx_alerts",
             "bronze_trades": "bronze/trades",
             "bronze_quotes": "bronze/book_ticker", "dead_letters": "bronze/dead_letters",
         }
@@ -180,72 +189,99 @@ def _classify_staged(spark: SparkSession, classified: DataFrame) -> tuple[DataFr
         "raw_json", F.when(F.col("rejection_reason").isNotNull(), F.col("raw_json"))))
 
 
-def _since_watermark(spark: SparkSession, bronze: DataFrame, paths: LakePaths, job: str,
-                     incremental: bool, overlap_ms: int) -> DataFrame:
-    """Bronze rows ingested since the job's last high-water mark (all rows on a first run).
+def _bronze_to_read(spark: SparkSession, path: str, paths: LakePaths, job: str,
+                    incremental: bool) -> tuple[DataFrame, DataFrame | None]:
+    """All bronze rows, or with ``incremental`` those of files the job hasn't processed yet.
 
-    The filter on ``ingestion_timestamp`` is pushed down to the Parquet scan, so row groups
-    written before the mark are skipped. ``overlap_ms`` re-reads a margin before the mark so a
-    micro-batch that committed after its rows were stamped is not missed; re-reading is harmless
-    because the upsert and the quarantine are keyed.
+    Also returns the list of new files, to be recorded once the job has written its tables; a run
+    that fails before that reads them again, which is harmless because its writes are keyed.
     """
     if not incremental:
-        return bronze
-    mark = (read_table(spark, paths.watermarks, schemas.WATERMARK)
-            .where(F.col("job") == job).agg(F.max("high_water_ms")).first()[0])
-    return bronze if mark is None else bronze.where(F.col("ingestion_timestamp") >= mark - overlap_ms)
+        return read_table(spark, path, schemas.BRONZE), None
+    seen = read_table(spark, paths.processed_files, schemas.PROCESSED_FILES).where(F.col("job") == job)
+    return read_new_files(spark, path, schemas.BRONZE, seen)
 
 
-def _advance_watermark(spark: SparkSession, classified: DataFrame, paths: LakePaths, job: str,
-                       now: int) -> None:
-    mark = classified.agg(F.max("ingestion_timestamp").alias("high_water_ms"))
-    append(mark.where(F.col("high_water_ms").isNotNull())
-           .select(F.lit(job).alias("job"), "high_water_ms", F.lit(now).cast("bigint").alias("run_timestamp")),
-           paths.watermarks)
+def _record_files(files: DataFrame | None, paths: LakePaths, job: str, now: int) -> None:
+    if files is not None:
+        append(files.select(F.lit(job).alias("job"), "file", F.lit(now).cast("bigint").alias("run_timestamp")),
+               paths.processed_files)
+
+
+def _known_rates(spark: SparkSession, rate_responses_path: str, paths: LakePaths) -> DataFrame:
+    """The landed rate series, or without one the real rates that stored trades were priced at.
+
+    A missing response must not replace prices of an earlier run by those at the default rate.
+    """
+    rates = fx.parse_rates(read_table(spark, rate_responses_path, schemas.RATE_RESPONSE))
+    if not rates.isEmpty():
+        return rates
+    stored = read_table(spark, paths.silver_trades, schemas.SILVER_TRADE)
+    stored, _ = stage_to(spark, stored.where(F.col("fx_source") != "fallback").groupBy("exchange_date")
+                         .agg(F.max_by("usd_brl", "ingestion_timestamp").alias("usd_brl")))
+    return stored
+
+
+def _with_changed_rates(spark: SparkSession, new: DataFrame, rates: DataFrame, keys: Sequence[str],
+                        paths: LakePaths) -> DataFrame:
+    """``new`` trades and the stored ones whose as-of rate is another one by now, priced afresh.
+
+    Each trade date has one rate, so the dates to price again are found on one row for each date.
+    """
+    stored = read_table(spark, paths.silver_trades, schemas.SILVER_TRADE)
+    priced = stored.groupBy("trade_date").agg(F.min("usd_brl").alias("_low"), F.max("usd_brl").alias("_high"))
+    now = fx.asof_join(priced.select("trade_date"), rates)
+    changed = (priced.join(now, "trade_date").where((F.col("_low") != F.col("usd_brl")) | (F.col("_high") != F.col("usd_brl")))
+               .select("trade_date"))
+    old = (stored.join(changed, "trade_date", "left_semi").join(new.select(*keys), list(keys), "left_anti")
+           .drop("usd_brl", "exchange_date", "fx_source", "price_brl"))
+    columns = schemas.SILVER_TRADE.fieldNames()
+    return new.select(*columns).unionByName(fx.convert_prices(old, rates).select(*columns))
 
 
 def refresh_silver_trades(spark: SparkSession, bronze_path: str, rate_responses_path: str,
                           lake_root: str, now_ms: int | None = None,
-                          keys: Sequence[str] = trades.DEFAULT_KEYS, incremental: bool = False,
-                          overlap_ms: int = 3_600_000) -> DataFrame:
+                          keys: Sequence[str] = trades.DEFAULT_KEYS, incremental: bool = False) -> DataFrame:
     """Hourly job: bronze trades to silver trades, rejected rows quarantined, counts recorded.
 
-    Reads all of bronze, or with ``incremental`` only rows ingested since the last run (late rows
-    are new rows, whatever their event date). Upserts silver on ``keys`` partitioned by symbol
+    Reads all of bronze, or with ``incremental`` only files that no earlier run has processed,
+    whatever times their rows have. Stored trades whose exchange rate has changed since are priced
+    again. Without any rates, stored ones are used; the default rate raises an alert row. Upserts silver on ``keys`` partitioned by symbol
     and partition date and appends only new quarantine rows, so both modes give the same table.
     A missing bronze table leaves everything untouched. Returns the ``(symbol, trade_date)``
     pairs of the rows written and of the versions they replaced: the candle days to rebuild.
     """
     use_utc(spark)
     paths, now = LakePaths(lake_root), _now_ms(now_ms)
-    bronze = _since_watermark(spark, read_table(spark, bronze_path, schemas.BRONZE), paths,
-                              "silver_trades", incremental, overlap_ms)
+    bronze, files = _bronze_to_read(spark, bronze_path, paths, "silver_trades", incremental)
     classified, stage = _classify_staged(spark, trades.classify_trades(bronze))
     _quarantine_new(spark, trades.quarantine_rows(classified, TRADE_TABLE, F.lit(now)),
                     paths.quarantine_trades)
-    rates = fx.parse_rates(read_table(spark, rate_responses_path, schemas.RATE_RESPONSE))
+    rates = _known_rates(spark, rate_responses_path, paths)
+    alerts = fx.fallback_alerts(fx.with_fallback(rates))
+    append(alerts.withColumn("run_timestamp", F.lit(now).cast("bigint")), paths.fx_alerts)
     silver = fx.convert_prices(trades.dedup_trades(classified, keys), rates)
+    if table_exists(spark, paths.silver_trades, schemas.SILVER_TRADE):
+        silver = _with_changed_rates(spark, silver, rates, keys, paths)
     touched = upsert(spark, silver, paths.silver_trades, schemas.SILVER_TRADE, list(keys),
                      ["symbol", "partition_date"], sort_by=["trade_timestamp", "trade_id"],
                      report_by=["symbol", "trade_date"])
     _record_counts(spark, classified, keys, TRADE_TABLE, "silver_trades", paths, now)
-    _advance_watermark(spark, classified, paths, "silver_trades", now)
+    _record_files(files, paths, "silver_trades", now)
     drop_stage(stage)
     return touched
 
 
 def refresh_silver_quotes(spark: SparkSession, bronze_path: str, lake_root: str,
                           now_ms: int | None = None,
-                          keys: Sequence[str] = quotes.DEFAULT_KEYS, incremental: bool = False,
-                          overlap_ms: int = 3_600_000) -> DataFrame:
+                          keys: Sequence[str] = quotes.DEFAULT_KEYS, incremental: bool = False) -> DataFrame:
     """Hourly job: bronze quotes to deduplicated silver quotes with spread, as for trades.
 
     Returns the ``(symbol, partition_date)`` pairs written or replaced: the metric days to rebuild.
     """
     use_utc(spark)
     paths, now = LakePaths(lake_root), _now_ms(now_ms)
-    bronze = _since_watermark(spark, read_table(spark, bronze_path, schemas.BRONZE), paths,
-                              "silver_book_ticker", incremental, overlap_ms)
+    bronze, files = _bronze_to_read(spark, bronze_path, paths, "silver_book_ticker", incremental)
     classified, stage = _classify_staged(spark, quotes.classify_quotes(bronze))
     _quarantine_new(spark, trades.quarantine_rows(classified, QUOTE_TABLE, F.lit(now)),
                     paths.quarantine_quotes)
@@ -253,7 +289,7 @@ def refresh_silver_quotes(spark: SparkSession, bronze_path: str, lake_root: str,
     touched = upsert(spark, silver, paths.silver_quotes, schemas.SILVER_QUOTE, list(keys),
                      ["symbol", "partition_date"], sort_by=["update_id"])
     _record_counts(spark, classified, keys, QUOTE_TABLE, "silver_book_ticker", paths, now)
-    _advance_watermark(spark, classified, paths, "silver_book_ticker", now)
+    _record_files(files, paths, "silver_book_ticker", now)
     drop_stage(stage)
     return touched
 

@@ -59,8 +59,6 @@ INPUTS = {
 
 # Tables written by the jobs ------------------------------------------------------------------
 
-BRONZE_TABLE = BRONZE
-
 DEAD_LETTER = _schema(
     ("original_message", S), ("error", S), ("original_topic", S), ("kafka_partition", L),
     ("kafka_offset", L), ("timestamp", L),
@@ -120,5 +118,5 @@ RUN_LEDGER = _schema(
 # Bronze rows as the ingest writes them: the topic is kept so a row can be traced to its record.
 BRONZE_INGESTED = StructType(BRONZE.fields + [StructField("topic", S, True)])
 
-# High-water mark of bronze ingestion time processed by an incremental job.
-WATERMARK = _schema(("job", S), ("high_water_ms", L), ("run_timestamp", L))
+# Bronze files that an incremental job has processed.
+PROCESSED_FILES = _schema(("job", S), ("file", S), ("run_timestamp", L))

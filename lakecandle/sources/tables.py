@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import shutil
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -42,10 +43,31 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
         empty = spark.createDataFrame([], schema)
         return empty.withColumn("_folder", F.lit(None).cast("string")) if with_folder else empty
     if with_folder:
-        cols.append(F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]+$", 1).alias("_folder"))
+        folder = F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]+$", 1)
+        # File paths come URL-encoded; a plus sign stands for itself in them.
+        cols.append(F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))).alias("_folder"))
     return df.select(*cols)
 
 
+def read_new_files(spark: SparkSession, path: str, schema: StructType, seen: DataFrame,
+                   fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
+    """Rows of the files at ``path`` that ``seen(file)`` doesn't list, and the list of those files.
+
+    What counts is which files were read before, not any time in their rows, so a file that lands
+    late is read by the next run. A missing table gives two empty frames.
+    """
+    table = read_table(spark, path, schema, fmt)
+    files = spark.createDataFrame([(f,) for f in table.inputFiles()], "file string")
+    new, _ = stage_to(spark, files.join(seen.select("file"), "file", "left_anti"))
+    paths = [unquote(row["file"]) for row in new.collect()]
+    if not paths:
+        return spark.createDataFrame([], schema), new
+    reader = spark.read.format(fmt).schema(schema)
+    if not any(p.rstrip("/").endswith(path.split("://")[-1].rstrip("/")) for p in paths):
+        reader = reader.option("basePath", path)  # keeps partition columns
+    return reader.load(paths).select(*schema.fieldNames()), new
+
+
 def table_exists(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> bool:
     try:
         spark.read.format(fmt).schema(schema).load(path)
@@ -58,18 +80,7 @@ def table_exists(spark: SparkSession, path: str, schema: StructType, fmt: str =
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landed input table ``<data_dir>/<name>.parquet`` with its declared schema."""
-    return spread_scan(read_table(spark, f"{data_dir.rstrip('/')}/{name}.parquet", INPUTS[name]))
-
-
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    Landed payloads are parsed row by row, so a table that arrives as one file with one row group
-    would be parsed by a single task. A large table has far more splits than cores and is returned
-    unchanged; only small inputs pay this one round-robin shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
+    return read_table(spark, f"{data_dir.rstrip('/')}/{name}.parquet", INPUTS[name])
 
 
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:

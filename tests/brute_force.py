@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 import datetime as dt
 
 MISSING = object()
@@ -24,41 +25,20 @@ def _load_object(text):
 
 
 def _integer(value):
-    """int for numbers and integer-looking strings; None when it does not convert."""
-    if isinstance(value, bool):
+    """int for whole numbers and their text; None for anything else, booleans and fractions too."""
+    if isinstance(value, str) and re.fullmatch(r"\s*[+-]?\d+\s*", value):
         return int(value)
-    if isinstance(value, int):
-        return value
-    if isinstance(value, float):
-        return int(value) if math.isfinite(value) else None
-    if isinstance(value, str):
-        text = value.strip()
-        try:
-            return int(text)
-        except ValueError:
-            try:
-                f = float(text)
-            except ValueError:
-                return None
-            return int(f) if math.isfinite(f) and f == int(f) and "." not in text and "e" not in text.lower() else None
-    return None
+    return value if isinstance(value, int) and not isinstance(value, bool) else None
 
 
 def _amount(value):
     """(number, ok) for a price or size: numbers and numeric strings; NaN/inf/null/text fail."""
     if value is MISSING:
         return 0.0, True
-    if isinstance(value, bool):
+    if isinstance(value, str) and re.fullmatch(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", value):
+        value = float(value)
+    if isinstance(value, (int, float)) and not isinstance(value, bool) and math.isfinite(value):
         return float(value), True
-    if isinstance(value, (int, float)):
-        f = float(value)
-        return (f, True) if math.isfinite(f) else (None, False)
-    if isinstance(value, str):
-        try:
-            f = float(value.strip())
-        except ValueError:
-            return None, False
-        return (f, True) if math.isfinite(f) else (None, False)
     return None, False
 
 

@@ -139,7 +139,11 @@ def test_live_candles_agree_with_batch_for_closed_windows(spark, tiny):
     batch = gold.ohlcv_candles_1m(spark, tiny).toPandas()
     both = live.merge(batch, on=["symbol", "trade_dt"], suffixes=("_live", "_batch"))
     assert len(both) >= 0.9 * len(batch)
-    assert (both.high_live >= both.low_batch).all()
+    # Corrected prices and late trades may change a few minutes; all others agree in full.
+    same = both.trade_count_live == both.trade_count_batch
+    for column in ("open", "high", "low", "close", "volume", "close_brl"):
+        same &= (both[f"{column}_live"] - both[f"{column}_batch"]).abs() <= 1e-9 * both[f"{column}_batch"].abs()
+    assert same.mean() >= 0.9
     assert pd.api.types.is_datetime64_any_dtype(live.trade_dt)
 
 
@@ -163,3 +167,80 @@ def test_incremental_medallion_equals_full_refresh(spark, tiny, scratch):
         rows_of(gold.spread_metrics_daily(spark, tiny), ["symbol", "partition_date"])
     assert counts["silver_trades"] == silver.trade_dedup(spark, tiny).count()
     assert counts["quarantine_book_ticker"] == silver.quote_quarantine(spark, tiny).count()
+
+
+# Made-up trades: (id, symbol, price, time in ms, ingestion time, offset).
+DAY = 86_400_000
+START = 20_515 * DAY  # 2026-03-03
+
+
+def land(spark, folder, trades):
+    rows = [(f'{{"t":{i},"s":"{s}","p":"{p}","q":"1","T":{t}}}', s.lower(), "x", "00", "2026-03-03", "00", 0, offset, ingested)
+            for i, s, p, t, ingested, offset in trades]
+    spark.createDataFrame(rows, schemas.BRONZE).coalesce(1).write.mode("append").parquet(folder)
+
+
+def land_rates(spark, folder, body):
+    spark.createDataFrame([(None, body)], "fetched_at timestamp, body string").selectExpr(
+        "timestamp'2026-03-10' as fetched_at", "body").write.mode("append").parquet(folder)
+
+
+def test_file_that_lands_late_is_read_by_the_next_incremental_run(spark, scratch):
+    bronze, lake = f"{scratch}/bronze", f"{scratch}/lake"
+    land(spark, bronze, [(1, "AUSDT", 2, START, START + 9 * DAY, 1)])
+    silver.refresh_silver_trades(spark, bronze, f"{scratch}/none", lake, incremental=True)
+    land(spark, bronze, [(2, "AUSDT", 3, START, START, 2)])
+    silver.refresh_silver_trades(spark, bronze, f"{scratch}/none", lake, incremental=True)
+    assert [r[0] for r in rows_of(silver.read_silver_trades(spark, lake), ["trade_id"])] == [1, 2]
+
+
+@pytest.mark.parametrize("symbol", ["A USDT ", "A\u00a0USDT", "A:USDT", "A+USDT", "A%USDT"])
+def test_trade_that_moves_to_another_date_leaves_one_row(spark, scratch, symbol):
+    bronze, later, lake = f"{scratch}/bronze", f"{scratch}/later", f"{scratch}/lake"
+    first = "2026-03-03"
+    rows = [(f'{{"t":1,"s":"{symbol}","p":"2","q":"1","T":{START}}}', symbol.lower(), first, "00", first, "00", 0, 1, START)]
+    spark.createDataFrame(rows, schemas.BRONZE).write.parquet(bronze)
+    gold.merge_trades_and_rebuild(spark, bronze, f"{scratch}/none", lake)
+    second = "2026-03-04"
+    rows = [(f'{{"t":1,"s":"{symbol}","p":"3","q":"1","T":{START + DAY}}}', symbol.lower(), second, "00", second, "00", 0, 2, START + DAY)]
+    spark.createDataFrame(rows, schemas.BRONZE).write.parquet(later)
+    gold.merge_trades_and_rebuild(spark, later, f"{scratch}/none", lake)
+    assert [r.price for r in silver.read_silver_trades(spark, lake).collect()] == [3.0]
+    assert [r.open for r in gold.read_fact_ohlcv(spark, lake).collect()] == [3.0]
+
+
+def test_rates_that_are_missing_or_late(spark, scratch):
+    bronze, rates, lake = f"{scratch}/bronze", f"{scratch}/rates", f"{scratch}/lake"
+    land(spark, bronze, [(1, "AUSDT", 2, START, START, 1)])
+    land_rates(spark, rates, '[{"data":"02/03/2026","valor":"6.0"}]')
+
+    def prices():
+        return [(r.usd_brl, r.fx_source) for r in silver.read_silver_trades(spark, lake).collect()]
+
+    gold.merge_trades_and_rebuild(spark, bronze, rates, lake, incremental=True)
+    assert prices() == [(6.0, "prior")]
+    gold.merge_trades_and_rebuild(spark, bronze, f"{scratch}/none", lake)
+    assert prices() == [(6.0, "prior")]
+    land_rates(spark, rates, '[{"data":"03/03/2026","valor":"7.0"}]')
+    gold.merge_trades_and_rebuild(spark, bronze, rates, lake, incremental=True)
+    assert prices() == [(7.0, "exact")]
+    assert [r.open_brl for r in gold.read_fact_ohlcv(spark, lake).collect()] == [14.0]
+
+
+def test_default_rate_raises_an_alert(spark, scratch):
+    land(spark, f"{scratch}/bronze", [(1, "AUSDT", 2, START, START, 1)])
+    silver.refresh_silver_trades(spark, f"{scratch}/bronze", f"{scratch}/none", f"{scratch}/lake")
+    alerts = spark.read.parquet(silver.LakePaths(f"{scratch}/lake").fx_alerts)
+    assert [r.check_name for r in alerts.collect()] == ["fx_fallback"]
+
+
+def test_streams_with_their_own_checkpoints_keep_each_others_rows(spark, scratch):
+    made_up = "topic string, partition int, offset long, value string"
+    for name, offsets in (("one", range(5)), ("two", range(5, 8))):
+        rows = [("market.trades", 0, i, f'{{"t":{i},"s":"AUSDT","E":{START}}}' if i % 4 else "junk") for i in offsets]
+        (spark.createDataFrame(rows, made_up)
+         .selectExpr("cast(null as binary) as key", "cast(value as binary) as value", "topic", "partition", "offset",
+                     "timestamp'2026-03-03' as timestamp").write.parquet(f"{scratch}/{name}"))
+        ingest.start_bronze_ingest(spark, f"{scratch}/{name}", f"{scratch}/lake", f"{scratch}/chk-{name}").awaitTermination()
+    assert ingest.read_bronze(spark, f"{scratch}/lake").count() == 6
+    assert ingest.read_dead_letters(spark, f"{scratch}/lake").count() == 2
