@@ -8,10 +8,11 @@ were made with the same piece size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,14 +82,6 @@ def likeness(left: str, right: str) -> float:
     return max((_alike(mine[s], yours[s]) for s in mine.keys() & yours.keys()), default=0.0)
 
 
-def _fingerprints(texts: pd.Series) -> pd.Series:
-    return pd.Series([fingerprint(t or "") for t in texts], dtype=object)
-
-
-def _likenesses(left: pd.Series, right: pd.Series) -> pd.Series:
-    return pd.Series([likeness(a, b) for a, b in zip(left, right, strict=True)], dtype="float64")
-
-
 def with_next(documents: DataFrame, id_col: str, columns: list[str], ids_in_bucket: int = 1024) -> DataFrame:
     """Add ``next_<column>`` from the row with the next lower id; after the last comes the first.
 
@@ -117,14 +110,30 @@ def compare_with_edits(documents: DataFrame, id_col: str = "doc_id", text_col: s
     id), which shows how fingerprints follow an edit. Returns ``id, n_chars, edited_sha256,
     fingerprint, edited_fingerprint, near_edited, near_next``. A null text counts as empty.
     """
-    fingerprint_of, likeness_of = F.pandas_udf(_fingerprints, "string"), F.pandas_udf(_likenesses, "double")
-    docs = documents.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    docs = with_next(docs.withColumn("fingerprint", fingerprint_of("text")), "id", ["text", "fingerprint"])
-    size = F.length("text")
-    half = F.floor(size / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), size - half), F.substring("next_text", F.lit(1), half))
-    return (docs.select("id", size.cast("long").alias("n_chars"), edited.alias("edited"), "fingerprint", "next_fingerprint")
-            .withColumn("edited_fingerprint", fingerprint_of("edited"))
-            .select(F.col("id").alias(id_col), "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
-                    likeness_of("fingerprint", "edited_fingerprint").alias("near_edited"),
-                    likeness_of("fingerprint", "next_fingerprint").alias("near_next")))
+    # Texts travel between tasks compressed; they are longer than everything else together.
+    packed = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).select(
+        "id", F.pandas_udf(_pack, "packed binary, fingerprint string")("text").alias("t")).select("id", "t.*")
+    joined = with_next(packed, "id", ["packed", "fingerprint"])
+    compared = F.pandas_udf(_compare, "n_chars long, edited_sha256 string, edited_fingerprint string, near_edited double, near_next double")
+    return (joined.select("id", "fingerprint", compared("packed", "next_packed", "fingerprint", "next_fingerprint").alias("c"))
+            .select(F.col("id").alias(id_col), "c.n_chars", "c.edited_sha256", "fingerprint", "c.edited_fingerprint", "c.near_edited", "c.near_next"))
+
+
+def _pack(texts: pd.Series) -> pd.DataFrame:
+    packer = zstandard.ZstdCompressor()
+    texts = [t or "" for t in texts]
+    return pd.DataFrame({"packed": [packer.compress(t.encode("utf-8", "surrogatepass")) for t in texts],
+                         "fingerprint": [fingerprint(t) for t in texts]})
+
+
+def _compare(packed: pd.Series, next_packed: pd.Series, own: pd.Series, following: pd.Series) -> pd.DataFrame:
+    unpacker = zstandard.ZstdDecompressor()
+    rows = []
+    for text, after, mark, next_mark in zip(packed, next_packed, own, following, strict=True):
+        text, after = (unpacker.decompress(x).decode("utf-8", "surrogatepass") for x in (text, after))
+        half = len(text) // 2
+        edited = text[: len(text) - half] + after[:half]
+        edited_mark = fingerprint(edited)
+        digest = hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest()
+        rows.append((len(text), digest, edited_mark, likeness(mark, edited_mark), likeness(mark, next_mark)))
+    return pd.DataFrame(rows, columns=["n_chars", "edited_sha256", "edited_fingerprint", "near_edited", "near_next"])
