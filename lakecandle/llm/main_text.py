@@ -8,14 +8,15 @@ path is then used for all its pages, so a page with little text follows the othe
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakecandle.llm.url_filter import url_parts
+from lakecandle.session import fresh_folder
+from lakecandle.sources.tables import stage_to
 
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _CONTAINERS = {"body", "div", "section", "article", "main", "td", "center"}
@@ -120,36 +121,41 @@ class _Page(HTMLParser):
         best = max((i for i, n in enumerate(sizes) if n >= _MOST * sizes[0]), default=0)
         return self.paths[best], sizes[best]
 
-    def text(self, path: str | None) -> str:
-        """Blocks inside containers of this path, or of the page's own best one if it has none."""
-        for wanted in (path, self.best_path()[0]):
-            if wanted is not None:
-                found = [t for c, t in self.blocks if (self.paths[c] + "/").startswith(wanted + "/")]
-                if found:
-                    return "\n\n".join(found)
-        return ""
+
+def _read(html: pd.Series) -> pd.DataFrame:
+    rows = []
+    for text in html:
+        page = _Page().read(text or "")
+        rows.append((*page.best_path(), [page.paths[c] for c, _ in page.blocks], [t for _, t in page.blocks]))
+    return pd.DataFrame(rows, columns=["best", "size", "paths", "texts"])
+
+
+def _text_within(path: str) -> Column:
+    """Blocks inside containers of a path, joined in page order."""
+    inside = f"filter(arrays_zip(__page.paths, __page.texts), b -> startswith(concat(b.paths, '/'), concat({path}, '/')))"
+    return F.expr(f"array_join(transform({inside}, b -> b.texts), '\\n\\n')")
 
 
 def main_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Add ``text`` and ``n_chars`` (in code points) to every page; other columns stay.
+    """Put ``text`` and ``n_chars`` (in code points) in place of every page's HTML; other columns stay.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
     joined by an empty line in page order. A null or empty page has an empty text. Pages without a
     host vote together.
     """
-    pages = pages.withColumn("__host", url_parts(F.col(url_col))[0])
-
-    @F.pandas_udf("path string, size long")
-    def vote(html: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_Page().read(h or "").best_path() for h in html], columns=["path", "size"])
-
-    @F.pandas_udf("string")
-    def extract(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for html, paths in parts:
-            yield pd.Series([_Page().read(h or "").text(p) for h, p in zip(html, paths, strict=True)], dtype=object)
-
-    votes = (pages.select("__host", vote(html_col).alias("v")).where("v.size > 0").groupBy("__host", "v.path").agg(F.sum("v.size").alias("size"))
+    spark = pages.sparkSession
+    page = F.pandas_udf(_read, "best string, size long, paths array<string>, texts array<string>")(F.col(html_col))
+    # Pages are parsed once; the blocks are kept for choosing among them after the vote.
+    folder = fresh_folder(spark, "blocks")
+    parsed = pages.withColumn("__host", url_parts(F.col(url_col))[0]).withColumn("__page", page).drop(html_col)
+    parsed.write.option("compression", "zstd").parquet(folder)
+    parsed = spark.read.schema(parsed.schema).parquet(folder)
+    votes = (parsed.where("__page.size > 0").groupBy("__host", F.col("__page.best").alias("path")).agg(F.sum("__page.size").alias("size"))
              .groupBy(F.col("__host").alias("__of")).agg(F.max(F.struct("size", "path"))["path"].alias("__path")))
-    joined = pages.join(votes, F.col("__host") == F.col("__of"), "left")
-    text = joined.withColumn("text", extract(html_col, "__path")).drop("__host", "__of", "__path")
-    return text.withColumn("n_chars", F.length("text").cast("long"))
+    # Written first, so that Spark knows the size of this table before it plans the join.
+    votes, _ = stage_to(spark, votes)
+    joined = parsed.join(votes, F.col("__host") == F.col("__of"), "left")
+    agreed, own = _text_within("__path"), _text_within("__page.best")
+    text = F.when(F.coalesce(agreed, F.lit("")) != "", agreed).otherwise(own)
+    return (joined.withColumn("text", text).drop("__host", "__of", "__path", "__page")
+            .withColumn("n_chars", F.length("text").cast("long")))
