@@ -85,6 +85,8 @@ def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: st
     # Equal texts are represented by one document; its copies repeat it as a whole.
     copies, _ = stage_to(docs.sparkSession, suffixes.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")))
     shared = suffixes.groupBy("key").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).where("low != high").select("key")
+    # Written first: then its size is known, and Spark can split a key that very many suffixes share.
+    shared, _ = stage_to(docs.sparkSession, shared)
     around = (suffixes.join(shared, "key", "left_semi")
               .join(copies.select("digest", F.col("first").alias("id")), ["digest", "id"], "left_semi")
               .groupBy("id").agg(F.collect_set("at").alias("at")))
@@ -98,6 +100,7 @@ def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: st
 
     runs, _ = stage_to(docs.sparkSession, docs.join(around, "id").mapInArrow(extend, "id long, key long, start int, end int"))
     firsts = runs.groupBy("key").agg(F.min("id").alias("first_id"), F.max("id").alias("last")).where("first_id < last").drop("last")
+    firsts, _ = stage_to(docs.sparkSession, firsts)
     matches = runs.join(firsts, "key").select("id", "start", "end", "first_id", (F.col("id") == F.col("first_id")).alias("is_first"))
 
     # Runs that overlap or touch within a document form one passage.
