@@ -51,6 +51,7 @@ class MergeRules:
         pattern = (splits[0] if splits else _BYTE_LEVEL_WORDS).replace(r"[^\s", f"[^{_SPACE}")
         pattern = pattern.replace(r"\S", f"[^{_SPACE}]").replace(r"\s", f"[{_SPACE}]")
         self.words: Callable[[str], list[str]] = regex.compile(pattern).findall
+        self.find_words = regex.compile(pattern).finditer
         normalizer = json.dumps(spec["normalizer"])
         self._composes, self._lowers = '"NFC"' in normalizer, '"Lowercase"' in normalizer
         self._special_texts = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,14 +35,6 @@ class TokenCounter:
             counts[end] = counts[end - sizes[end]] + 1
         return counts
 
-    def _word_counts(self, text: str) -> Iterator[tuple[list[str], list[int]]]:
-        for place, piece in enumerate(self._rules.pieces(text)):
-            if place % 2:
-                yield [piece], [1]
-            else:
-                words = self._rules.words(self._rules.normalized(piece))
-                yield words, list(map(self._totals.__getitem__, words))
-
     def count(self, text: str) -> int:
         total = 0
         for place, piece in enumerate(self._rules.pieces(text)):
@@ -59,23 +50,22 @@ class TokenCounter:
     def bytes_within(self, text: str, budget: int) -> int:
         """UTF-8 size of the normalised text that the first ``budget`` tokens cover."""
         size = 0
-        for words, counts in self._word_counts(text):
-            reached = [0, *accumulate(counts)]
-            if reached[-1] <= budget:
-                size += sum(len(w.encode("utf-8", "surrogatepass")) for w in words)
-                budget -= reached[-1]
-                continue
-            full = next(i for i, n in enumerate(reached) if n > budget) - 1
-            size += sum(len(w.encode("utf-8", "surrogatepass")) for w in words[:full])
-            if words[full] not in self._totals:  # a special token is not cut
-                return size
-            # The tokens of a word end where following them back from its end says they do.
-            within = self.prefix_counts(words[full])
-            _, sizes = self._rules.last_tokens(self._rules.symbols(words[full]))
-            end = len(sizes) - 1
-            while end and within[end] > budget - reached[full]:
-                end -= sizes[end]
-            return size + end
+        for place, piece in enumerate(self._rules.pieces(text)):
+            words = [piece] if place % 2 else (m[0] for m in self._rules.find_words(self._rules.normalized(piece)))
+            for word in words:
+                if budget == 0:
+                    return size
+                count = 1 if place % 2 else self._totals[word]
+                if count > budget:
+                    # Follow the word's tokens back from its end to the last one that fits.
+                    within = self.prefix_counts(word)
+                    _, sizes = self._rules.last_tokens(self._rules.symbols(word))
+                    end = len(sizes) - 1
+                    while within[end] > budget:
+                        end -= sizes[end]
+                    return size + end
+                budget -= count
+                size += len(word.encode("utf-8", "surrogatepass"))
         return size
 
 
