@@ -43,7 +43,7 @@ def run_sums(codes: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
     return sums, down
 
 
-def slices(texts: Sequence[str | None], max_chars: int = 1_000_000) -> Iterator[tuple[int, list[str]]]:
+def slices(texts: Sequence[str | None], max_chars: int = 250_000) -> Iterator[tuple[int, list[str]]]:
     """Consecutive texts in lots of about ``max_chars``; a longer text comes alone, whole.
 
     Yields the position of the first text of each lot. A null text counts as empty.
