@@ -20,11 +20,11 @@ from lakecandle.llm.merge_rules import MergeRules, WordCache
 class TokenCounter:
     def __init__(self, definition: str):
         self._rules = MergeRules(definition)
-        self._totals = WordCache(lambda word: self.prefix_counts(word)[-1], 50_000)
+        self._totals = WordCache(lambda word: self.prefix_counts(word)[-1], 200_000)
         self._chunks = WordCache(lambda chunk: self._sum(" " + chunk))
 
     def _sum(self, text: str) -> int:
-        return sum(self.prefix_counts(word)[-1] for word in self._rules.words(text))
+        return sum(map(self._totals.__getitem__, self._rules.words(text)))
 
     def prefix_counts(self, word: str) -> list[int]:
         """Number of tokens of each prefix of a word, in the vocabulary's byte symbols."""
@@ -51,7 +51,20 @@ class TokenCounter:
         """UTF-8 size of the normalised text that the first ``budget`` tokens cover."""
         size = 0
         for place, piece in enumerate(self._rules.pieces(text)):
-            words = [piece] if place % 2 else (m[0] for m in self._rules.find_words(self._rules.normalized(piece)))
+            piece = piece if place % 2 else self._rules.normalized(piece)
+            chunks = None if place % 2 else self._rules.chunks(piece)
+            if chunks:
+                # Whole chunks first; words are looked at only where the budget runs out.
+                begin = 0
+                for passed, chunk in enumerate(chunks):
+                    count = self._chunks[chunk] if passed else self._sum(chunk)
+                    if count > budget:
+                        break
+                    budget -= count
+                    begin += len(chunk) + (passed > 0)
+                size += len(piece[:begin].encode("utf-8", "surrogatepass"))
+                piece = piece[begin:] if begin < len(piece) else ""
+            words = [piece] if place % 2 else (m[0] for m in self._rules.find_words(piece))
             for word in words:
                 if budget == 0:
                     return size
