@@ -165,7 +165,7 @@ class WordCache(dict):
     the young generation, and the old one is forgotten when the young one is full.
     """
 
-    def __init__(self, compute: Callable[[str], object], size: int = 500_000):
+    def __init__(self, compute: Callable[[str], object], size: int = 250_000):
         super().__init__()
         self._compute, self._size, self._old = compute, size, {}
 

@@ -28,6 +28,7 @@ from lakecandle.sources.tables import stage_to
 SHINGLE_WORDS = 5
 BANDS, ROWS = 32, 6
 _SLOTS = BANDS * ROWS
+_ID_BITS = np.uint64(44)
 
 
 def _bags(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -47,21 +48,18 @@ def _bags(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             owner = np.concatenate((owner, short))
             hashes = np.concatenate((hashes, runs[words.first[short]]))
     # The text's number takes the upper bits, so that one plain sort groups texts and shingles.
-    bits = np.uint64(max(1, len(texts)).bit_length())
-    keys = (owner.astype(np.uint64) << (np.uint64(64) - bits)) | (hashes >> bits)
+    # Lots of texts are far smaller than 2**20, and shingle ids are the same in all of them.
+    keys = (owner.astype(np.uint64) << _ID_BITS) | (hashes >> (np.uint64(64) - _ID_BITS))
     keys, counts = np.unique(keys, return_counts=True)
-    return (keys >> (np.uint64(64) - bits)).astype(np.int64), keys << bits >> bits, counts, bits
+    return (keys >> _ID_BITS).astype(np.int64), keys & ((np.uint64(1) << _ID_BITS) - np.uint64(1)), counts
 
 
 def signatures(texts: list[str]) -> np.ndarray:
     """Earliest point of each slot, a row of ``BANDS * ROWS`` for each text (infinite if none)."""
-    owner, shingle, count, bits = _bags(texts)
+    owner, shingle, count = _bags(texts)
     slots = np.full(len(texts) * _SLOTS, np.inf)
     if not len(owner):
         return slots.reshape(len(texts), _SLOTS)
-    # Ids must not depend on how many texts share this call.
-    shingle = shingle >> (np.uint64(24) - bits) if bits < 24 else shingle
-    shell = np.zeros(len(owner), np.int64)
     parts = []
     for s in range(int(count.max()).bit_length() + 1):
         low = 0 if s == 0 else 1 << (s - 1)
@@ -121,7 +119,10 @@ def block_links(ids: list[int], sides: list[int], texts: list[str], threshold: f
     ``sides``: 0 and 1 for texts of two different blocks, of which only mixed pairs are compared;
     all 0 when one block is compared with itself.
     """
-    owner, shingle, count, _ = _bags(texts)
+    # Lot by lot, since cutting texts into words takes far more memory than their shingles.
+    lots = [(first, _bags(lot)) for first, lot in slices(texts)]
+    owner = np.concatenate([first + bags[0] for first, bags in lots])
+    shingle, count = (np.concatenate([bags[k] for _, bags in lots]) for k in (1, 2))
     codes = np.unique(shingle, return_inverse=True)[1]
     first = np.searchsorted(owner, np.arange(len(texts) + 1))
     total = np.bincount(owner, weights=count, minlength=len(texts))

@@ -141,21 +141,22 @@ def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
                 yield pa.RecordBatch.from_arrays([batch["toxic"].slice(first, len(texts)), pa.ListArray.from_arrays(offsets, pa.array(bucket.astype(np.int32)))], ["toxic", "buckets"])
 
     grams, _ = stage_to(documents.sparkSession, sample.mapInArrow(features, "toxic int, buckets array<int>"))
-    counts = np.zeros((2, 1 << BUCKET_BITS))
-    found = (grams.select("toxic", F.explode("buckets").alias("b")).groupBy("b")
-             .agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")).toArrow())
-    counts[:, found["b"].to_numpy()] = found["n"].to_numpy() - found["bad"].to_numpy(), found["bad"].to_numpy()
     texts = {r["toxic"]: r["count"] for r in grams.groupBy("toxic").count().collect()}
     if len(texts) < 2:
         share = seen[1] / (seen[0] + seen[1])
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log(share / (1 - share))))
-    ratio = np.log((counts[1] + 0.5) / (texts[1] + 1)) - np.log((counts[0] + 0.5) / (texts[0] + 1))
+    bad, clean = F.sum("toxic"), F.count("*") - F.sum("toxic")
+    counts = grams.select("toxic", F.explode("buckets").alias("bucket")).groupBy("bucket").agg(bad.alias("bad"), clean.alias("clean"))
+    ratio = F.log((F.col("bad") + 0.5) / (texts[1] + 1)) - F.log((F.col("clean") + 0.5) / (texts[0] + 1))
     # An n-gram about as frequent in both classes has a scaled value near 0. Long texts hold
     # thousands of those, whose chance differences would add up, so only clear ones are used.
-    size = np.array([[texts[0]], [texts[1]]])
-    share = counts.sum(axis=0) / size.sum()
-    spread = np.sqrt(share * (1 - share) * (1 / size).sum()) + 1e-12
-    wanted = (np.abs(ratio) >= 1) & (np.abs(counts[1] / texts[1] - counts[0] / texts[0]) >= least_deviations * spread)
+    share = (F.col("bad") + F.col("clean")) / (texts[0] + texts[1])
+    spread = F.sqrt(share * (1 - share) * (1 / texts[0] + 1 / texts[1])) + 1e-12
+    clear = (F.abs(ratio) >= 1) & (F.abs(F.col("bad") / texts[1] - F.col("clean") / texts[0]) >= least_deviations * spread)
+    telling = counts.where(clear).select("bucket", ratio.alias("ratio")).toArrow()
+    ratios = np.zeros(1 << BUCKET_BITS, np.float32)
+    ratios[telling["bucket"].to_numpy()] = telling["ratio"].to_numpy()
+    wanted = ratios != 0
 
     def informative(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,8 +167,8 @@ def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     buckets = rows["buckets"].combine_chunks()
     owner = np.repeat(np.arange(len(buckets)), np.diff(np.asarray(buckets.offsets)))
     used, feature = np.unique(np.asarray(buckets.flatten()), return_inverse=True)
-    fitted, bias = _fit(owner, feature, ratio[used], rows["toxic"].to_numpy(), penalty, steps)
-    return ToxicityModel(used, fitted * ratio[used], bias)
+    fitted, bias = _fit(owner, feature, ratios[used], rows["toxic"].to_numpy(), penalty, steps)
+    return ToxicityModel(used, fitted * ratios[used], bias)
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = 0.5) -> DataFrame:

@@ -52,11 +52,11 @@ def slices(texts: Sequence[str | None], max_chars: int = 250_000) -> Iterator[tu
     first = size = 0
     for i, text in enumerate(texts):
         text = text or ""
-        if lot and size + len(text) > max_chars:
+        if lot and size + len(text) >= max_chars:
             yield first, lot
             lot, first, size = [], i, 0
         lot.append(text)
-        size += len(text)
+        size += len(text) + 1  # so that empty texts, too, fill a lot
     if lot:
         yield first, lot
 
