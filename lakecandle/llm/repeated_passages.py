@@ -2,8 +2,8 @@
 
 A suffix of a document is kept only at content-selected positions: the smallest hash among the
 word groups of every ``min_words`` long stretch. Equal passages select equal positions, so any
-shared passage leaves at least one pair of suffixes that begin alike. Ordering the suffixes by
-their first words brings such pairs together, and those without an equal neighbour are dropped.
+shared passage leaves at least one pair of suffixes that begin alike. Grouping the suffixes by a
+hash of their first words brings such pairs together, and those without a partner are dropped.
 Around the rest, every alignment of ``min_words`` words to the left and right is compared, which
 extends a match to its exact ends.
 
