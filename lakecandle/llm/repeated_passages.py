@@ -2,13 +2,14 @@
 
 A suffix of a document is kept only at content-selected positions: the smallest hash among the
 word groups of every ``min_words`` long stretch. Equal passages select equal positions, so any
-shared passage leaves at least one pair of suffixes that begin alike. Grouping the suffixes by a
-hash of their first words brings such pairs together, and those without a partner are dropped.
-Around the rest, every alignment of ``min_words`` words to the left and right is compared, which
-extends a match to its exact ends.
-
-Groups of equal suffixes and alignments are reduced to their first and last document before the
-shuffle, so a passage that a third of all documents share costs no more than its occurrences.
+shared passage leaves at least one pair of suffixes that begin alike. All suffixes are sorted by a
+hash of their first words, and neighbours are compared: those that begin alike in two different
+texts mark a match. Around the matches, every alignment of ``min_words`` words to the left and
+right is compared, which extends a match to its exact ends.
+
+The sort cuts its ranges within equal beginnings too, so a passage that a third of all documents
+share is spread over many tasks. Alignments are reduced to their first and last document before
+the shuffle.
 """
 
 from __future__ import annotations
@@ -61,6 +62,33 @@ def _alignments(texts: list[str], positions: list[list[int]], min_words: int):
     return owner, keys[begin].view(np.int64), seen[words.starts[begin]] - base, seen[words.ends[begin + min_words - 1]] - base
 
 
+def _neighbours_alike(suffixes: DataFrame) -> DataFrame:
+    """``key`` of every beginning that suffixes of two or more different texts share.
+
+    In sorted order such suffixes are neighbours. Where a range ends between them, the first and
+    last suffix of each range are compared afterwards.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key = digest = np.zeros(0, np.int64)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            ends = [0] if not len(key) else []
+            key, digest = (np.concatenate((last[-1:], batch[c].to_numpy())) for last, c in ((key, "key"), (digest, "digest")))
+            alike = np.flatnonzero((key[1:] == key[:-1]) & (digest[1:] != digest[:-1]))
+            alike = alike[np.unique(key[alike], return_index=True)[1]]
+            left, right = np.concatenate((alike, ends)).astype(int), np.concatenate((alike + 1, ends)).astype(int)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (key[left], digest[left], digest[right])], ["key", "left", "right"])
+        yield pa.RecordBatch.from_arrays([pa.array(x[-1:]) for x in (key, digest, digest)], ["key", "left", "right"])
+
+    # The id lets even equal suffixes of very many copies fall into several ranges.
+    ordered = suffixes.select("key", "digest", "id").repartitionByRange("key", "digest", "id").sortWithinPartitions("key", "digest")
+    pairs = ordered.select("key", "digest").mapInArrow(compare, "key long, left long, right long")
+    return (pairs.groupBy("key").agg(F.min(F.least("left", "right")).alias("low"), F.max(F.greatest("left", "right")).alias("high"))
+            .where("low != high").select("key"))
+
+
 def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       min_words: int = 50) -> DataFrame:
     """Every occurrence of a passage of ``min_words`` words or more that two documents share.
@@ -84,9 +112,8 @@ def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: st
     suffixes, _ = stage_to(docs.sparkSession, with_digest.mapInArrow(select, "id long, digest long, at int, key long"))
     # Equal texts are represented by one document; its copies repeat it as a whole.
     copies, _ = stage_to(docs.sparkSession, suffixes.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")))
-    shared = suffixes.groupBy("key").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).where("low != high").select("key")
     # Written first: then its size is known, and Spark can split a key that very many suffixes share.
-    shared, _ = stage_to(docs.sparkSession, shared)
+    shared, _ = stage_to(docs.sparkSession, _neighbours_alike(suffixes))
     around = (suffixes.join(shared, "key", "left_semi")
               .join(copies.select("digest", F.col("first").alias("id")), ["digest", "id"], "left_semi")
               .groupBy("id").agg(F.collect_set("at").alias("at")))
@@ -110,8 +137,9 @@ def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: st
                 .withColumn("passage", F.sum("new").over(in_doc.rowsBetween(Window.unboundedPreceding, 0)))
                 .groupBy("id", "is_first", "passage")
                 .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_id").alias("first_id")))
-    whole = (with_digest.join(copies.where("first < last"), "digest")
-             .select("id", F.lit(0).alias("start"), F.length("text").alias("end"), F.col("first").alias("first_id"), (F.col("id") == F.col("first")).alias("is_first")))
+    sizes = docs.select("id", F.xxhash64("text").alias("digest"), F.length("text").alias("end"))
+    whole = (sizes.join(copies.where("first < last"), "digest")
+             .select("id", F.lit(0).alias("start"), "end", F.col("first").alias("first_id"), (F.col("id") == F.col("first")).alias("is_first")))
     columns = ["id", "start", "end", "first_id", "is_first"]
     later_copies = whole.where("not is_first").select("id").distinct()
     return (passages.select(*columns).join(later_copies, "id", "left_anti").unionByName(whole)

@@ -6,7 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from lakecandle.llm.near_duplicates import keep_one_per_class, near_duplicate_classes, signatures
-from lakecandle.llm.repeated_passages import cut_repeats, repeated_passages
+from lakecandle.llm.repeated_passages import _neighbours_alike, cut_repeats, repeated_passages
 
 
 def words(rng, n):
@@ -99,3 +99,19 @@ def test_cuts_equal_brute_force(spark):
             expected[i] = [x for k, x in enumerate(w) if k not in cut]
         got = {r["doc_id"]: (r["text"] or "").split() for r in cut_repeats(frame, min_words=length).collect()}
         assert {i: got.get(i, []) for i in expected} == expected
+
+
+def test_neighbours_are_compared_across_ranges(spark):
+    rng = random.Random(6)
+    # One beginning holds a third of all suffixes, most of them from copies of one text.
+    rows = [(rng.choice([0, 0, 0, *range(1, 6), *range(100, 400)]), rng.choice([7, 7, 7, 7, rng.randrange(50)]), i) for i in range(900)]
+    rows += [(0, 7, i) for i in range(900, 1400)]
+    texts = {}
+    for key, digest, _ in rows:
+        texts.setdefault(key, set()).add(digest)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = [r["key"] for r in _neighbours_alike(spark.createDataFrame(rows, "key long, digest long, id long")).collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(got) == sorted(k for k, found in texts.items() if len(found) > 1)
