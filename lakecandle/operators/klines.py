@@ -66,19 +66,19 @@ def kline_range(klines: DataFrame, symbol: str, interval: str, start: int | None
     return picked.orderBy(order).limit(limit).orderBy("open_time")
 
 
-def minute_klines(klines: DataFrame) -> DataFrame:
-    """One-minute klines keyed like live candles: lower-cased symbol, ``trade_dt`` = open time."""
-    return (klines.where(F.col("interval") == "1m")
+def keyed_like_candles(klines: DataFrame, interval: str = "1m") -> DataFrame:
+    """Klines of one interval keyed like live candles: lower-cased symbol, ``trade_dt`` = open time."""
+    return (klines.where(F.col("interval") == interval)
             .select(F.lower("symbol").alias("symbol"), F.timestamp_millis("open_time").alias("trade_dt"),
                     "open", "high", "low", "close", "volume", "number_of_trades"))
 
 
-def backfill(candles: DataFrame, klines: DataFrame, rates: DataFrame) -> DataFrame:
-    """Live candles plus one-minute klines for minutes without a live candle (live wins).
+def backfill(candles: DataFrame, klines: DataFrame, rates: DataFrame, interval: str = "1m") -> DataFrame:
+    """Live candles plus klines of the same ``interval`` for windows without a live candle (live wins).
 
     Kline amounts are USD; the ``_brl`` columns use the as-of rate of the candle's UTC date.
     """
-    hist = (minute_klines(klines)
+    hist = (keyed_like_candles(klines, interval)
             .where(F.col("open").isNotNull() & F.col("high").isNotNull() & F.col("low").isNotNull()
                    & F.col("close").isNotNull() & F.col("volume").isNotNull())
             .join(candles.select("symbol", "trade_dt"), ["symbol", "trade_dt"], "left_anti"))
@@ -95,7 +95,7 @@ def backfill(candles: DataFrame, klines: DataFrame, rates: DataFrame) -> DataFra
 
 def reconcile(candles: DataFrame, klines: DataFrame) -> DataFrame:
     """Live candles next to klines of the same symbol and minute, with close and volume gaps."""
-    hist = minute_klines(klines).select(
+    hist = keyed_like_candles(klines).select(
         "symbol", "trade_dt", F.col("open").alias("kline_open"), F.col("close").alias("kline_close"),
         F.col("volume").alias("kline_volume"), F.col("number_of_trades").alias("kline_trades"))
     live = candles.select("symbol", "trade_dt", F.col("open").alias("live_open"),

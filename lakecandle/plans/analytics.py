@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakecandle.operators import analytics as A
 from lakecandle.operators import candles as C
+from lakecandle.operators import matching
 from lakecandle.plans import inputs
 
 
@@ -61,3 +62,7 @@ def late_trade_report(spark: SparkSession, data_dir: str, late_after_ms: int = 3
     return A.late_report(inputs.silver_trades(spark, data_dir), late_after_ms)
 
 
+def trade_quote_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every silver trade with the best bid and ask at its time, and what it paid over the middle."""
+    return matching.match_quotes(inputs.silver_trades(spark, data_dir),
+                                 matching.timed_quotes(inputs.classified_quotes(spark, data_dir)))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lakecandle.operators import candles as C
 from lakecandle.operators import klines as K
 from lakecandle.plans import inputs
 from lakecandle.plans.silver import LakePaths
@@ -53,6 +55,14 @@ def kline_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
                       inputs.rates(spark, data_dir))
 
 
+def kline_backfill_merge_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live 5-minute, 15-minute and hourly candles, with klines filling the windows that have none."""
+    minute, klines, rates = inputs.candles_1m(spark, data_dir), latest(spark, data_dir), inputs.rates(spark, data_dir)
+    merged = [K.backfill(C.resample(minute, every), klines, rates, interval).select(F.lit(interval).alias("interval"), "*")
+              for interval, every in (("5m", "5 minutes"), ("15m", "15 minutes"), ("1h", "1 hour"))]
+    return merged[0].unionByName(merged[1]).unionByName(merged[2])
+
+
 def kline_live_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live candles against klines for the same symbol and minute."""
     return K.reconcile(inputs.candles_1m(spark, data_dir), latest(spark, data_dir))
