@@ -94,27 +94,65 @@ class ToxicityModel:
 
 
 def _fit(owner: np.ndarray, feature: np.ndarray, ratio: np.ndarray, toxic: np.ndarray,
-         penalty: float, steps: int) -> tuple[np.ndarray, float]:
-    """Logistic regression on ratio-scaled features by accelerated gradient descent."""
-    values = ratio[feature]
+         penalty: float, tolerance: float = 1e-6) -> tuple[np.ndarray, float]:
+    """Logistic regression on ratio-scaled features by Newton's method.
+
+    Runs until the gradient has shrunk to ``tolerance`` times its first size, or until rounding
+    hides any further gain. Curvature sets the length of each step, so long texts don't slow it.
+    """
+    values = ratio[feature].astype(np.float64)
     rows, size = len(toxic), len(ratio)
-    weight, bias, ahead, ahead_bias = np.zeros(size), 0.0, np.zeros(size), 0.0
-    norm = np.bincount(owner, weights=values**2, minlength=rows).max(initial=1.0)
-    rate = 4.0 / (norm + 1)
-    for step in range(steps):
-        odds = np.bincount(owner, weights=values * ahead[feature], minlength=rows) + ahead_bias
-        error = (1 / (1 + np.exp(-np.clip(odds, -50, 50))) - toxic) / rows
-        slope = np.bincount(feature, weights=values * error[owner], minlength=size) + penalty * ahead
-        new, new_bias = ahead - rate * slope, ahead_bias - rate * error.sum()
-        push = step / (step + 3)
-        ahead, ahead_bias = new + push * (new - weight), new_bias + push * (new_bias - bias)
-        weight, bias = new, new_bias
-    return weight, float(bias)
+    ridge = np.append(np.full(size, penalty), 0.0)  # the bias comes last and is free
+
+    def odds_of(weight: np.ndarray) -> np.ndarray:
+        return np.bincount(owner, weights=values * weight[feature], minlength=rows) + weight[-1]
+
+    def by_feature(error: np.ndarray) -> np.ndarray:
+        return np.append(np.bincount(feature, weights=values * error[owner], minlength=size), error.sum())
+
+    def loss_of(weight: np.ndarray, odds: np.ndarray) -> float:
+        return np.logaddexp(0, np.where(toxic == 1, -odds, odds)).mean() + (ridge * weight**2).sum() / 2
+
+    weight = np.zeros(size + 1)
+    odds = odds_of(weight)
+    loss, first = loss_of(weight, odds), None
+    while True:
+        chance = 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
+        slope = by_feature((chance - toxic) / rows) + ridge * weight
+        steepness = np.linalg.norm(slope)
+        first = steepness if first is None else first
+        if steepness <= tolerance * first:
+            break
+        # Conjugate gradients solve for the step, the more exactly the nearer the minimum is.
+        curve = chance * (1 - chance) / rows + 1e-12
+        step, left = np.zeros(size + 1), -slope
+        ahead, square = left, left @ left
+        goal = min(0.5, np.sqrt(steepness / first)) * steepness
+        for _ in range(size + 1):
+            bent = by_feature(curve * odds_of(ahead)) + ridge * ahead
+            length = square / (ahead @ bent)
+            step, left = step + length * ahead, left - length * bent
+            before, square = square, left @ left
+            if np.sqrt(square) <= goal:
+                break
+            ahead = left + square / before * ahead
+        part, expected = 1.0, slope @ step
+        while True:
+            new = weight + part * step
+            new_odds = odds_of(new)
+            new_loss = loss_of(new, new_odds)
+            if new_loss <= loss + 1e-4 * part * expected or part < 1e-12:
+                break
+            part /= 2
+        if not new_loss < loss:
+            break
+        weight, odds, loss = new, new_odds, new_loss
+    return weight[:-1], float(weight[-1])
 
 
 def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           label_col: str = "toxic", max_per_class: int = 4000, least_deviations: float = 6.0,
-          penalty: float = 1e-4, steps: int = 400) -> ToxicityModel:
+          penalty: float = 1e-4) -> ToxicityModel:
     """Fit a model on labelled documents.
 
     Learns from at most ``max_per_class`` toxic and as many clean labels, chosen by a hash of
@@ -167,7 +205,7 @@ def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     buckets = rows["buckets"].combine_chunks()
     owner = np.repeat(np.arange(len(buckets)), np.diff(np.asarray(buckets.offsets)))
     used, feature = np.unique(np.asarray(buckets.flatten()), return_inverse=True)
-    fitted, bias = _fit(owner, feature, ratios[used], rows["toxic"].to_numpy(), penalty, steps)
+    fitted, bias = _fit(owner, feature, ratios[used], rows["toxic"].to_numpy(), penalty)
     return ToxicityModel(used, fitted * ratios[used], bias)
 
 

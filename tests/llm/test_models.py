@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -59,3 +60,14 @@ def test_toxicity_on_held_out_texts(spark):
     assert sum(test) / len(test) > 0.97 and scores[-1] == scores[-2] < 0.5
     assert toxicity.drop_toxic(docs, model).count() == sum(s < 0.5 for s in scores.values())
     assert toxicity.train(docs, labels.where("toxic = 0")).bias < 0
+
+
+def test_a_long_text_does_not_stop_the_fit():
+    # Text 0 holds 20,000 features of its own; each of the next 19 toxic texts holds a rare one.
+    owner = np.concatenate((np.zeros(20_000, int), np.arange(1, 20)))
+    feature = np.concatenate((np.arange(20_000), 20_000 + np.arange(19) % 3))
+    toxic = (np.arange(400) < 20).astype(int)
+    ratio = np.full(20_003, 4.0)
+    weight, bias = toxicity._fit(owner, feature, ratio, toxic, penalty=1e-4)
+    odds = np.bincount(owner, weights=ratio[feature] * weight[feature], minlength=400) + bias
+    assert ((odds > 0) == toxic).all()
