@@ -26,7 +26,9 @@ _BLOCKS = _CONTAINERS | {
 _NEVER_TEXT = {
     "aside", "button", "dialog", "footer", "form", "head", "header", "iframe", "menu", "nav", "noscript", "object",
     "script", "select", "style", "svg", "template", "textarea", "title"}
-#: Words in a class or id that mark what surrounds an article.
+#: Words in a class or id that speak for something around an article. Layouts use them too, as in
+#: ``has-sidebar``, so a container with most of the page's text stays if its name has other words
+#: as well or if it holds a main heading.
 _SURROUNDINGS = {
     "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "consent", "cookie", "cookies", "disqus", "footer", "header", "login", "menu", "modal", "nav", "navbar", "navigation",
@@ -37,12 +39,14 @@ _MOST = 0.6
 
 
 class _Page(HTMLParser):
-    """Blocks of text with the container each stands in; what surrounds an article is left out."""
+    """Blocks of text with the container each stands in; ``read`` leaves out what surrounds an article."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[int, str]] = []
         self.paths, self.parents, self.sizes = [""], [-1], [0]
+        self._named: list[set[str]] = [set()]  # words in the class and id of each container
+        self._headings: list[int] = []  # containers of main headings
         self._open: list[tuple[str, int, bool]] = []  # tag, container, whether its text counts
         self._words: list[str] = []
         self._links = 0
@@ -78,7 +82,7 @@ class _Page(HTMLParser):
         if tag in _CONTAINERS or tag in _NEVER_TEXT:
             named = dict(attrs)
             names = f"{named.get('class') or ''} {named.get('id') or ''}"
-            if tag != "body" and (tag in _NEVER_TEXT or {w.lower() for w in _NAME_WORDS.findall(names)} & _SURROUNDINGS):
+            if tag in _NEVER_TEXT:
                 self._end_block()
                 counts = False
             elif counts:
@@ -86,7 +90,10 @@ class _Page(HTMLParser):
                 self.paths.append(f"{self.paths[container]}/{kind}")
                 self.parents.append(container)
                 self.sizes.append(0)
+                self._named.append({w.lower() for w in _NAME_WORDS.findall(names)} if tag != "body" else set())
                 container = len(self.paths) - 1
+        elif tag == "h1" and counts:
+            self._headings.append(container)
         self._links += tag == "a"
         self._open.append((tag, container, counts))
 
@@ -111,13 +118,33 @@ class _Page(HTMLParser):
         self.feed(html)
         self.close()
         self._end_block()
+        self._leave_out_surroundings()
         return self
 
-    def best_path(self) -> tuple[str, int]:
-        """Path of the innermost container with most of the text outside links, and its size."""
+    def _sizes_within(self) -> list[int]:
+        """Text outside links in each container and all those inside it."""
         sizes = self.sizes.copy()
         for i in range(len(sizes) - 1, 0, -1):
             sizes[self.parents[i]] += sizes[i]
+        return sizes
+
+    def _leave_out_surroundings(self) -> None:
+        within = self._sizes_within()
+        headed = set()
+        for i in self._headings:
+            while i >= 0:
+                headed.add(i)
+                i = self.parents[i]
+        out = [False]
+        for i in range(1, len(within)):
+            wraps = 2 * within[i] > within[0] and (i in headed or not self._named[i] <= _SURROUNDINGS)
+            out.append(out[self.parents[i]] or not (wraps or self._named[i].isdisjoint(_SURROUNDINGS)))
+        self.blocks = [(c, text) for c, text in self.blocks if not out[c]]
+        self.sizes = [0 if gone else n for n, gone in zip(self.sizes, out, strict=True)]
+
+    def best_path(self) -> tuple[str, int]:
+        """Path of the innermost container with most of the text outside links, and its size."""
+        sizes = self._sizes_within()
         best = max((i for i, n in enumerate(sizes) if n >= _MOST * sizes[0]), default=0)
         return self.paths[best], sizes[best]
 

@@ -75,6 +75,15 @@ def test_main_text_follows_the_host(spark):
     assert got[0] == "Head 0\n\nFirst & second" and got[6] == got[7] == "" and got[8] == "no frame"
 
 
+def test_layout_names_do_not_hide_the_article():
+    # Made-up pages whose wrappers are named after what stands beside the article.
+    for wrapper in ("div class='content has-sidebar'", "div id=no-sidebar", "article class='post comments-open'"):
+        page = f"<body><{wrapper}><p>{'long text ' * 9}</p><div class=sidebar>Other posts</div></{wrapper.split()[0]}><div class=share>Share</div></body>"
+        assert [text for _, text in main_text._Page().read(page).blocks] == [("long text " * 9).strip()]
+    advert = f"<body><div class=ad>{'Buy this now ' * 9}</div><article><h1>Short</h1></article></body>"
+    assert [text for _, text in main_text._Page().read(advert).blocks] == ["Short"]
+
+
 def test_fingerprints(spark):
     texts = [" ".join(f"{i}w{k * k * (i + 3) % 977}" for k in range(400)) for i in range(5)] + ["", None, "é"]
     ids = [5000, 4, 3, 2, 1, 0, -7, -3000]
