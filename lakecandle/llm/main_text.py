@@ -1,8 +1,8 @@
 """The main text of web pages, from containers that the pages of a host agree on.
 
-Each page names the innermost container that holds most of its text. Containers are compared by
-their path of tags and classes, with digits left out, and the pages of a host vote. The winning
-path is then used for all its pages, so a page with little text follows the others.
+Each page names the innermost container that holds nearly all of its text with the main heading.
+Containers are compared by their path of tags and classes, with digits left out, and the pages of
+a host vote. The winning path is then used for all its pages on which it loses next to nothing.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ _SURROUNDINGS = {
     "newsletter", "notice", "popup", "promo", "related", "share", "sharing", "sidebar", "signup", "social", "sponsor",
     "sponsored", "subscribe", "toolbar", "widget"}
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_MOST = 0.6
+_NEARLY_ALL = 0.95
 
 
 class _Page(HTMLParser):
@@ -128,13 +128,17 @@ class _Page(HTMLParser):
             sizes[self.parents[i]] += sizes[i]
         return sizes
 
+    def _with_parents(self, container: int) -> list[int]:
+        """A container and all those around it, the innermost first."""
+        line = []
+        while container >= 0:
+            line.append(container)
+            container = self.parents[container]
+        return line
+
     def _leave_out_surroundings(self) -> None:
         within = self._sizes_within()
-        headed = set()
-        for i in self._headings:
-            while i >= 0:
-                headed.add(i)
-                i = self.parents[i]
+        headed = {i for heading in self._headings for i in self._with_parents(heading)}
         out = [False]
         for i in range(1, len(within)):
             wraps = 2 * within[i] > within[0] and (i in headed or not self._named[i] <= _SURROUNDINGS)
@@ -143,9 +147,19 @@ class _Page(HTMLParser):
         self.sizes = [0 if gone else n for n, gone in zip(self.sizes, out, strict=True)]
 
     def best_path(self) -> tuple[str, int]:
-        """Path of the innermost container with most of the text outside links, and its size."""
+        """Path of the container of the article, and the size of its text outside links.
+
+        It is the innermost one with nearly all text and the main headings, or the ``article`` or
+        ``main`` around it, so that short parts such as a lead beside the body are not lost.
+        """
         sizes = self._sizes_within()
-        best = max((i for i, n in enumerate(sizes) if n >= _MOST * sizes[0]), default=0)
+        best = max((i for i, n in enumerate(sizes) if n >= _NEARLY_ALL * sizes[0]), default=0) if sizes[0] else 0
+        around = self._with_parents(best)
+        for heading in self._headings:
+            if sizes[heading]:
+                shared = set(self._with_parents(heading))
+                around = [i for i in around if i in shared]
+        best = next((i for i in reversed(around) if re.match("(article|main)(\\.|$)", self.paths[i].rpartition("/")[2])), around[0])
         return self.paths[best], sizes[best]
 
 
@@ -182,7 +196,9 @@ def main_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     # Written first, so that Spark knows the size of this table before it plans the join.
     votes, _ = stage_to(spark, votes)
     joined = parsed.join(votes, F.col("__host") == F.col("__of"), "left")
-    agreed, own = _text_within("__path"), _text_within("__page.best")
-    text = F.when(F.coalesce(agreed, F.lit("")) != "", agreed).otherwise(own)
-    return (joined.withColumn("text", text).drop("__host", "__of", "__path", "__page")
+    # A page with another layout than its host's keeps its own container.
+    joined = joined.withColumn("__agreed", _text_within("__path")).withColumn("__own", _text_within("__page.best"))
+    whole = (F.col("__agreed") != "") & (F.length("__agreed") >= _NEARLY_ALL * F.length("__own"))
+    return (joined.withColumn("text", F.when(whole, F.col("__agreed")).otherwise(F.col("__own")))
+            .drop("__host", "__of", "__path", "__page", "__agreed", "__own")
             .withColumn("n_chars", F.length("text").cast("long")))

@@ -84,6 +84,18 @@ def test_layout_names_do_not_hide_the_article():
     assert [text for _, text in main_text._Page().read(advert).blocks] == ["Short"]
 
 
+def test_main_text_keeps_all_parts_of_an_article(spark):
+    # Made-up pages: one with parts beside the body, and one whose extra section its host's others lack.
+    parts = "<h1>Title</h1><div class=lead>A lead</div><div class=content>{}</div>"
+    body = ("long text " * 40).strip()
+    pages = [f"<body><article>{parts.format(body)}</article></body>", f"<body><div class=wrap>{parts.format(body)}</div></body>",
+             f"<body><article>{parts.format(body)}</article><section class=more>{body[:200]}</section></body>"]
+    rows = [(i, f"http://{host}/{i}", pages[i]) for i, host in enumerate(["a.org", "b.org", "a.org"])] + [(3, "http://a.org/3", pages[0])]
+    got = {r["page_id"]: r["text"] for r in main_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    whole = f"Title\n\nA lead\n\n{body}"
+    assert got[0] == got[1] == got[3] == whole and got[2] == f"{whole}\n\n{body[:200].strip()}"
+
+
 def test_fingerprints(spark):
     texts = [" ".join(f"{i}w{k * k * (i + 3) % 977}" for k in range(400)) for i in range(5)] + ["", None, "é"]
     ids = [5000, 4, 3, 2, 1, 0, -7, -3000]
