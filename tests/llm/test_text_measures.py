@@ -63,6 +63,16 @@ def test_url_rules_and_words(spark):
     assert url_filter.Segmenter({"free": 9, "casino": 5, "bets": 5, "bet": 5}).split("freecasinobets") == ["free", "casino", "bets"]
 
 
+def test_rare_words_keep_clean_names_whole(spark):
+    # Made-up pages: a rare word stands once in a text, after 21,000 more frequent ones and in no title.
+    filler = ["".join(chr(97 + i // 26**k % 26) for k in range(4)) + "q" for i in range(21_000)]
+    text = " ".join([*filler, *filler, *["es"] * 500, "essex"])
+    rows = [("http://essex.com/en", f"<title>es</title><p>{text}</p>"), ("http://www.sex.com/en", "")]
+    pages = spark.createDataFrame(rows, "url string, html string")
+    got = {r["host"]: r["verdict"] for r in url_filter.judge_urls(pages, {}, url_filter.train_url_model(pages)).collect()}
+    assert got == {"essex.com": "allow", "www.sex.com": "block"}
+
+
 def test_main_text_follows_the_host(spark):
     # Made-up pages: the same frame around different articles.
     frame = ("<html><head><title>T</title><style>p{{}}</style></head><body><nav><a>Menu</a></nav><div class='cookie-notice'>We use cookies</div>"
