@@ -19,7 +19,7 @@ from lakecandle.sources.tables import stage_to
 _GAP = " \t\n\x0b\x0c\r"
 _SYMBOLS = "[#*$%&|<>]"
 WINDOW = 5
-#: Room for the place of a window within its text: texts of up to 16 million words.
+#: Room for the place of a window beside its hash in one number: texts of up to 16 million words.
 _PLACE_BITS = 24
 
 
@@ -37,10 +37,13 @@ def text_measures(documents: DataFrame, text_col: str = "text") -> DataFrame:
     docs = docs.withColumn("__hashes", F.expr(f"""if(n_words < {WINDOW}, array(), transform(sequence(0, cast(n_words as int) - {WINDOW}),
         i -> xxhash64({', '.join(f'__words[i + {k}]' for k in range(WINDOW))})))"""))
     # Windows in the order of their hashes: the upper bits of the hash, then the window's place.
-    # Neighbours with equal hashes are repeats; sorting plain numbers is much faster than structs. Most texts have no repeat.
-    docs = docs.withColumn("__order", F.expr(f"""if(size(array_distinct(__hashes)) = size(__hashes), array(),
+    # Neighbours with equal hashes are repeats; sorting plain numbers is much faster than structs,
+    # which only texts with too many windows for that need. Most texts have no repeat.
+    docs = docs.withColumn("__order", F.expr(f"""if(size(__hashes) > {1 << _PLACE_BITS} or size(array_distinct(__hashes)) = size(__hashes), array(),
         sort_array(transform(__hashes, (h, i) -> shiftleft(h, {_PLACE_BITS}) | i)))"""))
-    docs = docs.withColumn("__places", F.expr(f"transform(__order, o -> cast(o & {(1 << _PLACE_BITS) - 1} as int))"))
+    docs = docs.withColumn("__places", F.expr(f"""if(size(__hashes) > {1 << _PLACE_BITS},
+        transform(sort_array(transform(__hashes, (h, i) -> struct(h, i))), w -> w.i),
+        transform(__order, o -> cast(o & {(1 << _PLACE_BITS) - 1} as int)))"""))
     again = F.expr("""filter(transform(__places, (p, k) -> if(
         (k > 0 and __hashes[__places[greatest(k - 1, 0)]] = __hashes[p])
         or (k < size(__places) - 1 and __hashes[__places[least(k + 1, size(__places) - 1)]] = __hashes[p]), p, -1)), p -> p >= 0)""")

@@ -27,6 +27,13 @@ def test_measures_equal_python(spark):
         assert row["base_failed"] == failed and not (failed and row["kept"])
 
 
+def test_repeats_in_texts_with_more_windows_than_places(spark, monkeypatch):
+    monkeypatch.setattr(quality_cascade, "_PLACE_BITS", 3)
+    text = " ".join(map(str, [*range(40), *range(7), *range(50, 60)]))
+    docs = spark.createDataFrame([(text,), ("a b c d e a b c d e",)], "text string")
+    assert [r["n_repeat_words"] for r in quality_cascade.text_measures(docs).collect()] == [14, 10]
+
+
 def test_apportion_gives_seats_by_highest_quotients(spark):
     votes = {"a": 53_000, "b": 24_000, "c": 23_000, "d": 0, None: 9_500}
     for seats in (1, 7, 20, 333):
