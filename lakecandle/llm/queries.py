@@ -18,6 +18,7 @@ from lakecandle.llm import (
     piecewise_hash,
     quality_cascade,
     repeated_passages,
+    sequence_packing,
     source_mix,
     token_counts,
     toxicity,
@@ -87,3 +88,8 @@ def source_shares(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_encodings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bpe_encoding.encoding_digests(table(spark, sf_dir, "documents"), vocabulary("word_bpe_49k.json"))
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    pieces = sequence_packing.pack_documents(table(spark, sf_dir, "documents"), vocabulary("word_bpe_49k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
