@@ -9,6 +9,7 @@ fills a window, one more piece is cut, so windows are full and few documents are
 from __future__ import annotations
 
 import re
+import struct
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -20,9 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from lakecandle.llm.merge_rules import byte_symbols
+
 #: White space at which the vocabulary ends words: Python's, but for four separators.
 _GAPS = re.compile(r"[^\S\x1c-\x1f]+")
 _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
+#: Punctuation that is no part of a special token or a contraction.
+_PUNCTUATION = ".,;:!?*#&$%)"
+_LAST_LATIN = "\u024f"
 _ID_BYTES = 4
 
 
@@ -36,21 +42,42 @@ class Piece(NamedTuple):
 
 
 class ChunkIds(dict):
-    """Ids of texts without white space, as little-endian 32-bit numbers; only short ones are kept."""
+    """Ids of texts without white space, as little-endian 32-bit numbers; only short ones are kept.
+
+    A chunk of Latin letters, with or without punctuation after it, is one word and then another.
+    Its words go to the merge rules directly, which takes a third of the time.
+    """
 
-    def __init__(self, tokenizer: Tokenizer, most: int = 200_000, longest: int = 48):
+    def __init__(self, tokenizer: Tokenizer, most: int = 400_000, longest: int = 48):
         super().__init__()
-        self._tokenizer, self._most, self._longest = tokenizer, most, longest
+        self._encode, self._merge, self._normalize = tokenizer.encode, tokenizer.model.tokenize, tokenizer.normalizer.normalize_str
+        self._symbols = str.maketrans({chr(byte): symbol for byte, symbol in byte_symbols().items()})
+        self._most, self._longest = most, longest
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = self._tokenizer.encode(chunk, add_special_tokens=False).ids
-        found = b"".join([i.to_bytes(_ID_BYTES, "little") for i in ids])
+        stem = chunk.rstrip(_PUNCTUATION)
+        word = self._word(stem)
+        if word and len(stem) < len(chunk):
+            found = self[stem] + self[chunk[len(stem):]]
+        else:
+            ids = [t.id for t in self._merge(word)] if word else self._encode(chunk, add_special_tokens=False).ids
+            found = struct.pack(f"<{len(ids)}I", *ids)
         if len(chunk) <= self._longest:
             if len(self) >= self._most:
                 self.clear()
             self[chunk] = found
         return found
 
+    def _word(self, chunk: str) -> str | None:
+        """The symbols of a word of Latin letters, None for anything else."""
+        if not chunk.isalpha() or max(chunk) > _LAST_LATIN:
+            return None
+        word = self._normalize(chunk)
+        if word.isascii():
+            return word
+        # Some capitals become a letter and a mark, which is no letter.
+        return word.encode().decode("latin-1").translate(self._symbols) if word.isalpha() else None
+
     def of_text(self, text: str) -> bytes:
         chunks = _GAPS.split(text) if any(s in text for s in _SEPARATORS) else text.split()
         return b"".join(map(self.__getitem__, chunks))
@@ -160,10 +187,10 @@ def pack_documents(documents: DataFrame, vocabulary: str, id_col: str = "doc_id"
                    capacity: int = 4096, end_id: int = 2, pool: int = 1_000_000) -> DataFrame:
     """``id, start, length, ids, doc_tokens, sequence_id, offset``: the pieces that fill the windows.
 
-    A document is the ids of its text by the ``tokenizers`` file ``vocabulary``, which must mark ends
-    of words and drop white space, and ``end_id``. ``start`` counts the document's ids before the
-    piece, ``offset`` those before it in its sequence, and ``ids`` has the piece's ids as
-    little-endian unsigned 32-bit numbers. Every id is in one piece.
+    A document is the ids of its text by the ``tokenizers`` file ``vocabulary``, and ``end_id``. The
+    vocabulary must be byte-level, drop white space and keep letters together. ``start`` counts the
+    document's ids before the piece, ``offset`` those before it in its sequence, and ``ids`` has the
+    piece's ids as little-endian unsigned 32-bit numbers. Every id is in one piece.
 
     Each input partition fills its own sequences and nothing is shuffled. Sequences hold ``capacity``
     (a power of two) ids, but for at most one of each smaller power of two at the end of a partition,

@@ -108,6 +108,16 @@ def test_pieces_give_back_every_document(spark):
     assert sequence_packing.pack_documents(docs.limit(0), path).count() == 0
 
 
+def test_chunk_ids_equal_the_library():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    plain, chunks, dice = Tokenizer.from_str(definition), sequence_packing._chunk_ids(definition), random.Random(8)
+    letters = "abcXYZéÄßñİıſŉǅɏʰªºΣ日'’.,*)!?<|>1٣\u0301\x1c \n"
+    for _ in range(20_000):
+        text = "".join(dice.choices(letters, k=dice.randrange(12)))
+        assert np.frombuffer(chunks.of_text(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def plain_negatives(rows: list[tuple]) -> set[tuple]:
     usable = [(i, np.floor(256 * np.array(v, float)), y) for i, v, y in rows
               if i is not None and y is not None and v is not None and all(x is not None and np.isfinite(x) for x in v)]
