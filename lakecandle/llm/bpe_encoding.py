@@ -54,6 +54,11 @@ class BytePairCodec:
         ids = " ".join(lines[0::2])
         return ids, " ".join(lines[1::2]), ids.count(" ") + 1 if ids else 0
 
+    def forget(self) -> None:
+        """Drop what was kept of earlier texts."""
+        self._chunks.forget()
+        self._rules.forget()
+
     def decode(self, ids: list[int]) -> str:
         """Tokens joined by one space, special ones included, for vocabularies without a decoder."""
         return " ".join(map(self._rules.tokens.__getitem__, ids))
@@ -86,6 +91,7 @@ def encode_documents(documents: DataFrame, vocabulary: str, id_col: str = "doc_i
                 yield pa.RecordBatch.from_arrays(
                     [batch["id"].slice(row, 1), pa.array([size], pa.int64()), pa.array([list(map(int, ids.split()))], pa.list_(pa.int32()))],
                     [id_col, "n_tokens", "ids"])
+        codec.forget()
 
     return _apply(documents, encode, id_col, text_col, "n_tokens long, ids array<int>")
 
@@ -109,6 +115,7 @@ def encoding_digests(documents: DataFrame, vocabulary: str, id_col: str = "doc_i
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.string())],
                 [id_col, "n_tokens", "ids_sha256", "decoded_sha256"])
+        codec.forget()
 
     return _apply(documents, digest, id_col, text_col, "n_tokens long, ids_sha256 string, decoded_sha256 string")
 

@@ -135,6 +135,10 @@ class MergeRules:
             else:
                 right, right_until = self._parts[right][0], right_made
 
+    def forget(self) -> None:
+        """Drop what is known of pairs of tokens; it is found again when needed."""
+        self._fits.clear()
+
     def last_tokens(self, symbols: str) -> tuple[list[int], list[int]]:
         """For each prefix of a word's symbols, its last token and that token's length.
 
@@ -162,14 +166,17 @@ class WordCache(dict):
     """Results of ``compute`` for recent words.
 
     Two generations of at most ``size`` words bound the memory: a word asked for again moves to
-    the young generation, and the old one is forgotten when the young one is full.
+    the young generation, and the old one is forgotten when the young one is full. Words of more
+    than ``longest`` characters, such as paragraphs without spaces, are never kept.
     """
 
-    def __init__(self, compute: Callable[[str], object], size: int = 250_000):
+    def __init__(self, compute: Callable[[str], object], size: int = 250_000, longest: int = 64):
         super().__init__()
-        self._compute, self._size, self._old = compute, size, {}
+        self._compute, self._size, self._longest, self._old = compute, size, longest, {}
 
     def __missing__(self, word: str) -> object:
+        if len(word) > self._longest:
+            return self._compute(word)
         if len(self) >= self._size:
             self._old = dict(self)
             self.clear()
@@ -178,3 +185,8 @@ class WordCache(dict):
             value = self._compute(word)
         self[word] = value
         return value
+
+    def forget(self) -> None:
+        """Give the memory back, so that a worker's later tasks of other kinds have it."""
+        self.clear()
+        self._old = {}

@@ -150,10 +150,14 @@ def cut_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """The documents with every shared passage cut out except in the first document that has it.
 
     Other text stays as it is. A document of which no word is left is dropped; all others stay,
-    with all their columns.
+    with all their columns. Places of passages hold for one text only, so rows that share an id
+    but not their text stay whole, like rows without an id.
     """
     spans = (repeated_passages(documents, id_col, text_col, min_words).where("not is_first")
              .groupBy(id_col).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("__cuts")))
+    digest = F.xxhash64(text_col)
+    unclear = documents.groupBy(id_col).agg(F.min(digest).alias("__low"), F.max(digest).alias("__high")).where("__low != __high")
+    spans = spans.join(unclear, id_col, "left_anti")
     kept = F.expr(f"""array_join(transform(sequence(0, size(__cuts)), i -> substring(`{text_col}`,
         if(i = 0, 0, __cuts[greatest(i - 1, 0)].end) + 1,
         if(i = size(__cuts), length(`{text_col}`), __cuts[least(i, size(__cuts) - 1)].start)

@@ -208,7 +208,7 @@ def pack_documents(documents: DataFrame, vocabulary: str, id_col: str = "doc_id"
     names = [id_col, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, packer = _chunk_ids(definition).of_text, WindowPacker(capacity, pool)
+        chunk_ids, packer = _chunk_ids(definition), WindowPacker(capacity, pool)
         sequence = TaskContext.get().partitionId() << 33
         key_type = None
         ready: list[tuple] = []
@@ -232,9 +232,10 @@ def pack_documents(documents: DataFrame, vocabulary: str, id_col: str = "doc_id"
         for batch in batches:
             key_type = batch["id"].type
             for key, text in zip(batch["id"].to_pylist(), batch["text"], strict=True):
-                laid_out(packer.add(key, ids_of(text.as_py() or "") + end))
+                laid_out(packer.add(key, chunk_ids.of_text(text.as_py() or "") + end))
                 if len(ready) >= 2000:
                     yield batch_of()
+        chunk_ids.clear()  # the worker may do other work next
         laid_out(packer.finish())
         if ready:
             yield batch_of()

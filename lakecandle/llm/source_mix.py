@@ -82,6 +82,12 @@ def mix_sources(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     ``shard_words`` is the volume that one task puts in order; large sources have many shards.
     """
+    return _mixed(documents, id_col, text_col, source_col, weights, share, most_repeats, seed, block_words, shard_words).drop("copy")
+
+
+def _mixed(documents: DataFrame, id_col: str, text_col: str, source_col: str, weights: list[float], share: float,
+           most_repeats: float, seed: int, block_words: int = 64, shard_words: int = 2_000_000) -> DataFrame:
+    """The mix, with a hash of each document's text as ``copy``."""
     spread = F.xxhash64(F.lit(seed), F.col("id"), F.col("copy"))
     docs = documents.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                             F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
@@ -109,24 +115,22 @@ def mix_sources(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
             .join(quotas, F.col("source").eqNullSafe(F.col("of")) & (F.col("shard") == F.col("part")), "left")
             .withColumn("words", words).withColumn("rounds", rounds).withColumn("rest", rest)
             .select(F.col("id").alias(id_col), "size", F.col("source").alias(source_col), "source_size", "target",
-                    F.when(F.col("size") > 0, taken).otherwise(0).cast("long").alias("taken")))
+                    F.when(F.col("size") > 0, taken).otherwise(0).cast("long").alias("taken"), "copy"))
 
 
 def take_mix(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
              weights: list[float] = (5, 2, 1), share: float = 1.5, most_repeats: float = 2.0, seed: int = 42) -> DataFrame:
     """The documents that make up the mix, all columns kept.
 
-    A document taken more than once gives a row each time. Where a block ends inside a document,
-    that row's text ends there too. Documents of which nothing is taken are left out; rows that
-    repeat an id and its text count once, and rows with a null id are left out.
+    A document taken more than once gives a row each time. Texts stay whole: where a block ends
+    inside a document, it is taken if at least half of it lies in the block. Documents of which
+    nothing is taken are left out. Rows without an id take part like others, and rows that repeat
+    an id and its text are taken equally often.
     """
-    mix = mix_sources(documents, id_col, text_col, source_col, weights, share, most_repeats, seed)
-    taken = mix.where("taken > 0").groupBy(F.col(id_col).alias("__id"), F.col("size").alias("__size")).agg(F.max("taken").alias("__taken"))
-    size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
-    rows = (documents.withColumn("__n", size).join(taken, (F.col(id_col) == F.col("__id")) & (F.col("__n") == F.col("__size")))
-            .dropDuplicates([id_col, text_col])
-            .withColumn("__left", F.explode(F.expr("transform(sequence(0, cast(ceil(__taken / __size) as int) - 1), i -> __taken - i * __size)"))))
-    # Cut after words, so that white space between them stays as it is.
-    begin = F.expr(f"array_join(slice(split(`{text_col}`, '(?<=[^ \\\\t-\\\\r])(?=[ \\\\t-\\\\r])'), 1, cast(__left as int)), '')")
-    text = F.when(F.col("__left") >= F.col("__size"), F.col(text_col)).otherwise(begin)
-    return rows.withColumn("__text", text).select(*[F.col("__text").alias(c) if c == text_col else F.col(f"`{c}`") for c in documents.columns])
+    mix = _mixed(documents, id_col, text_col, source_col, weights, share, most_repeats, seed)
+    times = F.floor(F.sum("taken") / F.sum("size") + 0.5).cast("int")
+    chosen = (mix.where("size > 0").groupBy(F.col(id_col).alias("__id"), F.col("copy").alias("__copy")).agg(times.alias("__times"))
+              .where("__times > 0"))
+    same = F.col(id_col).eqNullSafe(F.col("__id")) & (F.xxhash64(text_col) == F.col("__copy"))
+    return (documents.join(chosen, same).withColumn("__time", F.explode(F.sequence(F.lit(1), F.col("__times"))))
+            .select(*[F.col(f"`{c}`") for c in documents.columns]))

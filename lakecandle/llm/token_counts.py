@@ -26,6 +26,12 @@ class TokenCounter:
     def _sum(self, text: str) -> int:
         return sum(map(self._totals.__getitem__, self._rules.words(text)))
 
+    def forget(self) -> None:
+        """Drop what was kept of earlier texts."""
+        self._totals.forget()
+        self._chunks.forget()
+        self._rules.forget()
+
     def prefix_counts(self, word: str) -> list[int]:
         """Number of tokens of each prefix of a word, in the vocabulary's byte symbols."""
         symbols = self._rules.symbols(word)
@@ -108,6 +114,7 @@ def token_counts(documents: DataFrame, vocabulary: str, id_col: str = "doc_id",
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], batch["n_bytes"], pa.array(totals, pa.int64()), pa.array([n > limit for n in totals]), pa.array(within, pa.int64())],
                 [id_col, "n_bytes", "n_tokens", "over_limit", "bytes_within_limit"])
+        counter.forget()
 
     rows = documents.select(F.col(id_col).alias("id"), F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("n_bytes"), F.col(text_col).alias("text"))
     kind = dict(rows.dtypes)["id"]
