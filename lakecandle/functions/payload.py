@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 _NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 _WHOLE_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _OBJECT = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"
-_AFTER_OBJECT = r"\}[ \t\r\n]*[^ \t\r\n,\]}]"
+#: An object without inner braces: nothing can stand before or after it.
+_FLAT_OBJECT = r"(?s)^[ \t\r\n]*\{[^{}]*\}[ \t\r\n]*$"
 #: A decimal number as text; Java would also read type suffixes such as ``1.5d``.
 _NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 OBJECT = "_is_object"
@@ -29,11 +30,13 @@ OBJECT = "_is_object"
 def parse_object(text: Column) -> Column:
     """The payload as a variant when it is one JSON object, else NULL (bad JSON, arrays, scalars).
 
-    The parser stops at the end of the first value, so a payload with something after a brace that
-    can't follow it inside an object is checked again as the only element of an array.
+    JSON parsers stop at the end of the first value. A payload with inner braces is therefore read
+    again inside an array and inside an object: what may follow it in the one may not in the other.
     """
-    alone = ~F.regexp_like(text, F.lit(_AFTER_OBJECT)) | (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
-    return F.when(F.regexp_like(text, F.lit(_OBJECT)) & F.coalesce(alone, F.lit(False)), F.try_parse_json(text))
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit("}")))) == 1
+    alone = F.regexp_like(text, F.lit(_OBJECT)) & F.coalesce(in_array & in_object, F.lit(False))
+    return F.when(F.regexp_like(text, F.lit(_FLAT_OBJECT)) | alone, F.try_parse_json(text))
 
 
 def name_of(key: str, view: str) -> str:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from lakecandle.sources.tables import (
     read_input,
     read_new_files,
     read_table,
+    replace_partitions,
     stage_to,
     table_exists,
     upsert,
@@ -159,6 +160,7 @@ class LakePaths:
             "stage_counts": "ops/stage_counts", "fact_ohlcv": "gold/fact_ohlcv_1m",
             "fact_metrics": "gold/fact_market_metrics", "klines": "history/klines",
             "run_ledger": "ops/run_ledger", "processed_files": "ops/processed_files", "fx_alerts": "ops/fx_alerts",
+            "quality_alerts": "ops/quality_alerts",
             "bronze_trades": "bronze/trades",
             "bronze_quotes": "bronze/book_ticker", "dead_letters": "bronze/dead_letters",
         }
@@ -222,32 +224,72 @@ def _known_rates(spark: SparkSession, rate_responses_path: str, paths: LakePaths
     return stored
 
 
-def _with_changed_rates(spark: SparkSession, new: DataFrame, rates: DataFrame, keys: Sequence[str],
-                        paths: LakePaths) -> DataFrame:
-    """``new`` trades and the stored ones whose as-of rate is another one by now, priced afresh.
+_RATE = ["usd_brl", "exchange_date", "fx_source"]
+
+
+def changed_rate_dates(stored: DataFrame, rates: DataFrame) -> DataFrame:
+    """Trade dates whose rate, rate date or source is another one by now, with ``old_`` and ``new_`` values.
 
-    Each trade date has one rate, so the dates to price again are found on one row for each date.
+    ``stored`` are silver trades. Each date has one rate, so old and new rates are compared on one
+    row for each date. Where the trades of a date disagree, ``old_`` has the least of their rates.
     """
+    rate = F.struct(*_RATE)
+    priced = stored.groupBy("trade_date").agg(F.min(rate).alias("_low"), F.max(rate).alias("_high"))
+    now = fx.asof_join(priced.select("trade_date"), rates).select("trade_date", rate.alias("_now"))
+    return (priced.join(now, "trade_date")
+            .where(~F.col("_low").eqNullSafe(F.col("_now")) | ~F.col("_high").eqNullSafe(F.col("_now")))
+            .select("trade_date", *[F.col(f"{of}.{c}").alias(f"{name}_{c}") for c in _RATE for of, name in (("_low", "old"), ("_now", "new"))]))
+
+
+def _with_changed_rates(spark: SparkSession, new: DataFrame, rates: DataFrame, keys: Sequence[str],
+                        paths: LakePaths) -> DataFrame:
+    """``new`` trades and the stored ones whose as-of rate is another one by now, priced afresh."""
     stored = read_table(spark, paths.silver_trades, schemas.SILVER_TRADE)
-    priced = stored.groupBy("trade_date").agg(F.min("usd_brl").alias("_low"), F.max("usd_brl").alias("_high"))
-    now = fx.asof_join(priced.select("trade_date"), rates)
-    changed = (priced.join(now, "trade_date").where((F.col("_low") != F.col("usd_brl")) | (F.col("_high") != F.col("usd_brl")))
-               .select("trade_date"))
+    changed = changed_rate_dates(stored, rates).select("trade_date")
     old = (stored.join(changed, "trade_date", "left_semi").join(new.select(*keys), list(keys), "left_anti")
-           .drop("usd_brl", "exchange_date", "fx_source", "price_brl"))
+           .drop(*_RATE, "price_brl"))
     columns = schemas.SILVER_TRADE.fieldNames()
     return new.select(*columns).unionByName(fx.convert_prices(old, rates).select(*columns))
 
 
+def reprice_silver_trades(spark: SparkSession, rate_responses_path: str, lake_root: str,
+                          now_ms: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Price the stored trades of every date whose rate has changed afresh, without reading bronze.
+
+    Rewrites only the partitions that hold such trades; other rows in them are copied as they are.
+    Without landed rates nothing changes, so the default rate never replaces a real one; trades
+    left at the default rate raise an alert row. Returns the changed dates with old and new rates,
+    and the ``(symbol, trade_date)`` pairs of the trades priced afresh.
+    """
+    use_utc(spark)
+    paths, now = LakePaths(lake_root), _now_ms(now_ms)
+    rates, _ = stage_to(spark, _known_rates(spark, rate_responses_path, paths))
+    append(fx.fallback_alerts(fx.with_fallback(rates)).withColumn("run_timestamp", F.lit(now).cast("bigint")), paths.fx_alerts)
+    stored = read_table(spark, paths.silver_trades, schemas.SILVER_TRADE)
+    changed, _ = stage_to(spark, changed_rate_dates(stored, rates))
+    due = stored.join(changed.select("trade_date"), "trade_date", "left_semi")
+    pairs, _ = stage_to(spark, due.select("symbol", "partition_date", "trade_date").distinct())
+    places = pairs.select("symbol", "partition_date").distinct()
+    whole = stored.join(places, ["symbol", "partition_date"], "left_semi")
+    # Other dates keep their rates, and pricing those again gives what they have.
+    priced, folder = stage_to(spark, fx.convert_prices(whole.drop(*_RATE, "price_brl"), rates).select(*schemas.SILVER_TRADE.fieldNames()))
+    replace_partitions(priced, paths.silver_trades, ["symbol", "partition_date"], ["trade_timestamp", "trade_id"])
+    drop_stage(folder)
+    return changed, pairs.select("symbol", "trade_date").distinct()
+
+
 def refresh_silver_trades(spark: SparkSession, bronze_path: str, rate_responses_path: str,
                           lake_root: str, now_ms: int | None = None,
-                          keys: Sequence[str] = trades.DEFAULT_KEYS, incremental: bool = False) -> DataFrame:
+                          keys: Sequence[str] = trades.DEFAULT_KEYS, incremental: bool = False,
+                          inspect: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Hourly job: bronze trades to silver trades, rejected rows quarantined, counts recorded.
 
     Reads all of bronze, or with ``incremental`` only files that no earlier run has processed,
     whatever times their rows have. Stored trades whose exchange rate has changed since are priced
-    again. Without any rates, stored ones are used; the default rate raises an alert row. Upserts silver on ``keys`` partitioned by symbol
-    and partition date and appends only new quarantine rows, so both modes give the same table.
+    again. Without any rates, stored ones are used; the default rate raises an alert row. Upserts
+    silver on ``keys`` partitioned by symbol and partition date and appends only new quarantine rows,
+    so both modes give the same table. ``inspect`` is called with the classified rows, which are
+    written at that time, so that checks need not parse bronze again.
     A missing bronze table leaves everything untouched. Returns the ``(symbol, trade_date)``
     pairs of the rows written and of the versions they replaced: the candle days to rebuild.
     """
@@ -267,6 +309,8 @@ def refresh_silver_trades(spark: SparkSession, bronze_path: str, rate_responses_
                      ["symbol", "partition_date"], sort_by=["trade_timestamp", "trade_id"],
                      report_by=["symbol", "trade_date"])
     _record_counts(spark, classified, keys, TRADE_TABLE, "silver_trades", paths, now)
+    if inspect:
+        inspect(classified)
     _record_files(files, paths, "silver_trades", now)
     drop_stage(stage)
     return touched
@@ -274,7 +318,8 @@ def refresh_silver_trades(spark: SparkSession, bronze_path: str, rate_responses_
 
 def refresh_silver_quotes(spark: SparkSession, bronze_path: str, lake_root: str,
                           now_ms: int | None = None,
-                          keys: Sequence[str] = quotes.DEFAULT_KEYS, incremental: bool = False) -> DataFrame:
+                          keys: Sequence[str] = quotes.DEFAULT_KEYS, incremental: bool = False,
+                          inspect: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Hourly job: bronze quotes to deduplicated silver quotes with spread, as for trades.
 
     Returns the ``(symbol, partition_date)`` pairs written or replaced: the metric days to rebuild.
@@ -289,6 +334,8 @@ def refresh_silver_quotes(spark: SparkSession, bronze_path: str, lake_root: str,
     touched = upsert(spark, silver, paths.silver_quotes, schemas.SILVER_QUOTE, list(keys),
                      ["symbol", "partition_date"], sort_by=["update_id"])
     _record_counts(spark, classified, keys, QUOTE_TABLE, "silver_book_ticker", paths, now)
+    if inspect:
+        inspect(classified)
     _record_files(files, paths, "silver_book_ticker", now)
     drop_stage(stage)
     return touched

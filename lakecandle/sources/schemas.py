@@ -120,3 +120,6 @@ BRONZE_INGESTED = StructType(BRONZE.fields + [StructField("topic", S, True)])
 
 # Bronze files that an incremental job has processed.
 PROCESSED_FILES = _schema(("job", S), ("file", S), ("run_timestamp", L))
+
+# Checks that failed in a refresh, and runs of the gated refresh.
+QUALITY_ALERT = _schema(("run_timestamp", L), ("check_name", S), ("violations", L), ("message", S))

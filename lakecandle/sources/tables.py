@@ -140,10 +140,14 @@ def overwrite_all_partitions(
     fmt: str = "parquet",
 ) -> None:
     """Rebuild a fact table from scratch: every partition is replaced, stale ones are emptied."""
-    staged = df
+    if not table_exists(spark, path, schema, fmt):
+        replace_partitions(df, path, partition_by, sort_by, fmt)
+        return
+    # The new rows are read twice, so they are computed once and written.
+    staged, folder = stage_to(spark, df, fmt)
     before = read_table(spark, path, schema, fmt, with_folder=True)
-    emptied = _partition_dirs(before, partition_by) if table_exists(spark, path, schema, fmt) else None
-    replace_partitions(staged, path, partition_by, sort_by, fmt, emptied)
+    replace_partitions(staged, path, partition_by, sort_by, fmt, _partition_dirs(before, partition_by))
+    drop_stage(folder)
 
 
 def stage_to(spark: SparkSession, df: DataFrame, fmt: str = "parquet") -> tuple[DataFrame, str]:
@@ -204,18 +208,20 @@ def upsert(
         replace_partitions(source, path, partition_by, sort_by, fmt)
         drop_stage(source_folder)
         return touched
+    # The target is read twice: keys and partitions of the old versions, then the rows that stay in
+    # the affected partitions. Only a partition that lost an old version can end up empty.
     target = read_table(spark, path, schema, fmt, with_folder=True)
     source_keys = source.select(*keys).dropDuplicates()
-    old_versions = target.join(source_keys, keys, "left_semi")
-    affected = (source.select(*partition_by).unionByName(old_versions.select(*partition_by))
-                .dropDuplicates())
-    touched = _stage(spark, source.select(*report_by).unionByName(old_versions.select(*report_by))
-                     .dropDuplicates(), fmt)
-    kept = (target.join(affected, partition_by, "left_semi")
+    needed = list(dict.fromkeys([*keys, *partition_by, *report_by]))
+    old, old_folder = stage_to(spark, target.select(*needed, "_folder").join(source_keys, keys, "left_semi"), fmt)
+    touched = _stage(spark, source.select(*report_by).unionByName(old.select(*report_by)).dropDuplicates(), fmt)
+    affected = source.select(*partition_by).unionByName(old.select(*partition_by)).dropDuplicates()
+    kept = (target.drop("_folder").join(affected, partition_by, "left_semi")
             .join(source_keys, keys, "left_anti"))
-    merged, merged_folder = stage_to(spark, kept.drop("_folder").unionByName(source), fmt)
-    emptied = _partition_dirs(target.join(affected, partition_by, "left_semi"), partition_by)
+    merged, merged_folder = stage_to(spark, kept.unionByName(source), fmt)
+    emptied = _partition_dirs(old, partition_by)
     replace_partitions(merged, path, partition_by, sort_by, fmt, emptied)
     drop_stage(merged_folder)
+    drop_stage(old_folder)
     drop_stage(source_folder)
     return touched
