@@ -74,10 +74,16 @@ def filter_symbols(routed: DataFrame, symbols: Iterable[str] | None) -> DataFram
     return with_symbol.where(F.col("symbol").isin(*wanted) if wanted else F.lit(False))
 
 
-def topic_records(routed: DataFrame) -> DataFrame:
+def topic_records(routed: DataFrame, with_position: bool = False) -> DataFrame:
     """Keyed topic records: key is the payload's ``s`` as UTF-8 (case kept) or ``UNKNOWN``;
-    value is the payload as UTF-8 JSON bytes."""
+    value is the payload as UTF-8 JSON bytes.
+
+    ``with_position`` gives them the shape of records read from a topic: partition 0, the frame's
+    number as offset and its time of arrival as timestamp.
+    """
     key = F.when(P.is_string("s"), P.view("s", "string")).otherwise(F.lit(UNKNOWN_KEY))
-    return (P.extract(routed, F.col("data"), ["frame_id", "topic", "data"], {"s": ["string"]})
-            .select("frame_id", "topic", F.encode(key, "UTF-8").alias("key"),
-                    F.encode(F.col("data"), "UTF-8").alias("value")))
+    content = [F.encode(key, "UTF-8").alias("key"), F.encode(F.col("data"), "UTF-8").alias("value")]
+    records = P.extract(routed, F.col("data"), ["frame_id", "received_at", "topic", "data"], {"s": ["string"]})
+    if not with_position:
+        return records.select("frame_id", "topic", *content)
+    return records.select(*content, "topic", F.lit(0).alias("partition"), F.col("frame_id").alias("offset"), F.col("received_at").alias("timestamp"))

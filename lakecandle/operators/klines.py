@@ -6,11 +6,12 @@ numbers and numeric strings both convert and a short element simply yields NULLs
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakecandle.operators import candles as C
 from lakecandle.operators import fx
+from lakecandle.operators.analytics import gap_minutes
 
 # Positions 1..11 of a kline array and their types; position 12 ("ignore") is dropped.
 KLINE_FIELDS = [
@@ -106,3 +107,50 @@ def reconcile(candles: DataFrame, klines: DataFrame) -> DataFrame:
                     "kline_open", "kline_close", "kline_volume", "kline_trades",
                     (F.col("live_close") - F.col("kline_close")).alias("close_diff"),
                     (F.col("live_volume") - F.col("kline_volume")).alias("volume_diff")))
+
+
+def normal_symbol(text: Column) -> Column:
+    """Upper-cased, without white space around it, no-break spaces included."""
+    return F.upper(F.regexp_replace(text, r"^[\s\u00A0]+|[\s\u00A0]+$", ""))
+
+
+# One step of the plan: a run of missing minutes ``g`` meets the request ``s`` that is open. What
+# lies within its span joins it. The rest starts new requests, all but the last of them full.
+_NEXT_REQUEST = """(s, g) -> if(greatest(g.first, s.first + {k}) > g.last,
+    struct(s.done as done, s.first as first, g.last as last, s.missing + g.last - g.first + 1 as missing),
+    transform(array(greatest(g.first, s.first + {k})), fresh -> struct(
+        concat(s.done, array(
+            struct(s.first as first, if(g.first < fresh, fresh - 1, s.last) as last, s.missing + fresh - least(g.first, fresh) as missing, 1L as times),
+            struct(fresh as first, fresh + {k} - 1 as last, {k} as missing, (g.last - fresh) div {k} as times))) as done,
+        fresh + (g.last - fresh) div {k} * {k} as first, g.last as last, (g.last - fresh) % {k} + 1 as missing))[0])"""
+_NO_REQUEST = """struct(cast(array() as array<struct<first: bigint, last: bigint, missing: bigint, times: bigint>>) as done,
+    -1000000000000000L as first, -1000000000000000L as last, 0L as missing)"""
+
+
+def request_plan(candles: DataFrame, klines: DataFrame, max_candles: int = 1000) -> DataFrame:
+    """The fewest requests for one-minute klines that fetch every minute missing from both tables.
+
+    A minute is missing if it lies between a symbol's first and last live candle and has neither a
+    candle nor a complete kline. Each request starts at the earliest missing minute not yet covered
+    and spans at most ``max_candles`` minutes, which no other choice can better. The plan works on
+    runs of missing minutes; a symbol has at most one for every other minute of its history.
+    """
+    live = candles.select(normal_symbol(F.col("symbol")).alias("symbol"), "trade_dt").where("symbol != 'UNKNOWN'").distinct()
+    complete = F.lit(True)
+    for name in ("open", "high", "low", "close", "volume"):
+        complete = complete & F.col(name).isNotNull()
+    stored = (klines.where((F.col("interval") == "1m") & complete)
+              .select(normal_symbol(F.col("symbol")).alias("symbol"), F.timestamp_millis("open_time").alias("trade_dt")))
+    span = live.groupBy("symbol").agg(F.min("trade_dt").alias("_first"), F.max("trade_dt").alias("_last"))
+    stored = stored.join(span, "symbol").where("trade_dt between _first and _last").select("symbol", "trade_dt")
+    on_minute = F.pmod(F.unix_millis("trade_dt"), F.lit(60_000)) == 0
+    minute = [F.floor(F.unix_millis(c) / 60_000).alias(name) for c, name in (("gap_start", "first"), ("gap_end", "last"))]
+    runs = (gap_minutes(live.unionByName(stored.where(on_minute)).distinct())
+            .groupBy("symbol").agg(F.array_sort(F.collect_list(F.struct(*minute))).alias("runs")))
+    k = f"{int(max_candles)}L"
+    plan = F.expr(f"aggregate(runs, {_NO_REQUEST}, {_NEXT_REQUEST.format(k=k)}, s -> concat(s.done, array(struct(s.first as first, s.last as last, s.missing as missing, 1L as times))))")
+    requests = runs.select("symbol", F.inline(plan)).where("missing > 0 and times > 0")
+    start = F.explode(F.expr(f"transform(sequence(0L, times - 1), i -> first + i * {k})")).alias("start")
+    return (requests.select("symbol", "first", "last", "missing", start)
+            .select("symbol", (F.col("start") * 60_000).alias("start_time"), ((F.col("start") + F.col("last") - F.col("first")) * 60_000).alias("end_time"),
+                    (F.col("last") - F.col("first") + 1).alias("span"), "missing"))

@@ -66,3 +66,8 @@ def kline_backfill_merge_hourly(spark: SparkSession, data_dir: str) -> DataFrame
 def kline_live_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live candles against klines for the same symbol and minute."""
     return K.reconcile(inputs.candles_1m(spark, data_dir), latest(spark, data_dir))
+
+
+def kline_request_plan(spark: SparkSession, data_dir: str, max_candles: int = 1000) -> DataFrame:
+    """The fewest requests that fetch every minute missing from both live candles and klines."""
+    return K.request_plan(inputs.candles_1m(spark, data_dir), latest(spark, data_dir), max_candles)

@@ -160,7 +160,8 @@ class LakePaths:
             "stage_counts": "ops/stage_counts", "fact_ohlcv": "gold/fact_ohlcv_1m",
             "fact_metrics": "gold/fact_market_metrics", "klines": "history/klines",
             "run_ledger": "ops/run_ledger", "processed_files": "ops/processed_files", "fx_alerts": "ops/fx_alerts",
-            "quality_alerts": "ops/quality_alerts",
+            "quality_alerts": "ops/quality_alerts", "compactions": "ops/compactions", "topics": "topics",
+            "bronze_unknown": "bronze/unknown",
             "bronze_trades": "bronze/trades",
             "bronze_quotes": "bronze/book_ticker", "dead_letters": "bronze/dead_letters",
         }

@@ -61,7 +61,7 @@ INPUTS = {
 
 DEAD_LETTER = _schema(
     ("original_message", S), ("error", S), ("original_topic", S), ("kafka_partition", L),
-    ("kafka_offset", L), ("timestamp", L),
+    ("kafka_offset", L), ("timestamp", L), ("record_timestamp", TS),
 )
 
 TOPIC_OUT = _schema(("frame_id", L), ("topic", S), ("key", BinaryType()), ("value", BinaryType()))
@@ -116,7 +116,11 @@ RUN_LEDGER = _schema(
 )
 
 # Bronze rows as the ingest writes them: the topic is kept so a row can be traced to its record.
-BRONZE_INGESTED = StructType(BRONZE.fields + [StructField("topic", S, True)])
+# ``ingest_batch`` names the micro-batch or replay that wrote a row.
+BRONZE_INGESTED = StructType(BRONZE.fields + [StructField("topic", S, True), StructField("ingest_batch", S, True)])
+
+# Compactions of bronze tables: where the merged rows are kept until they have replaced the old files.
+COMPACTION = _schema(("table_path", S), ("folder", S), ("status", S))
 
 # Bronze files that an incremental job has processed.
 PROCESSED_FILES = _schema(("job", S), ("file", S), ("run_timestamp", L))
