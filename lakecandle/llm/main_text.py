@@ -8,6 +8,7 @@ a host vote. The winning path is then used for all its pages on which it loses n
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -19,12 +20,12 @@ from lakecandle.session import fresh_folder
 from lakecandle.sources.tables import stage_to
 
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-_CONTAINERS = {"body", "div", "section", "article", "main", "td", "center"}
+_CONTAINERS = {"body", "div", "section", "article", "main", "td", "center", "form", "header"}
 _BLOCKS = _CONTAINERS | {
     "address", "blockquote", "dd", "dl", "dt", "fieldset", "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6",
     "hr", "li", "ol", "p", "pre", "table", "tbody", "tfoot", "th", "thead", "tr", "ul"}
 _NEVER_TEXT = {
-    "aside", "button", "dialog", "footer", "form", "head", "header", "iframe", "menu", "nav", "noscript", "object",
+    "aside", "button", "dialog", "footer", "head", "iframe", "menu", "nav", "noscript", "object",
     "script", "select", "style", "svg", "template", "textarea", "title"}
 #: Words in a class or id that speak for something around an article. Layouts use them too, as in
 #: ``has-sidebar``, so a container with most of the page's text stays if its name has other words
@@ -36,6 +37,9 @@ _SURROUNDINGS = {
     "sponsored", "subscribe", "toolbar", "widget"}
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NEARLY_ALL = 0.95
+#: Containers nested deeper count as part of the one at this depth, so that a page with thousands of
+#: tags left open needs no longer paths than others.
+_DEEPEST = 100
 
 
 class _Page(HTMLParser):
@@ -45,11 +49,12 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[int, str]] = []
         self.paths, self.parents, self.sizes = [""], [-1], [0]
+        self._tags, self._depths = [""], [0]
         self._named: list[set[str]] = [set()]  # words in the class and id of each container
         self._headings: list[int] = []  # containers of main headings
-        self._open: list[tuple[str, int, bool]] = []  # tag, container, whether its text counts
+        self._open: list[tuple[str | None, int, bool]] = []  # tag, container, whether its text counts
         self._words: list[str] = []
-        self._links = 0
+        self._places: defaultdict[str, list[int]] = defaultdict(list)  # where each tag is open
 
     def _state(self) -> tuple[int, bool]:
         return self._open[-1][1:] if self._open else (0, True)
@@ -61,19 +66,18 @@ class _Page(HTMLParser):
         self._words.clear()
 
     def _close_to(self, place: int) -> None:
-        self._end_block()
+        for tag, *_ in self._open[place:]:
+            if tag:
+                self._places[tag].pop()
         del self._open[place:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             # A paragraph ends where the next block begins, with everything left open in it.
-            for place in range(len(self._open) - 1, -1, -1):
-                if self._open[place][0] == "p":
-                    self._close_to(place)
-                    break
-                if self._open[place][0] in _CONTAINERS:
-                    break
             self._end_block()
+            around = max((self._places[t][-1] for t in _CONTAINERS if self._places[t]), default=-1)
+            if self._places["p"] and self._places["p"][-1] > around:
+                self._close_to(self._places["p"][-1])
         elif tag == "br":
             self._words.append(" ")
         if tag in _VOID:
@@ -85,33 +89,39 @@ class _Page(HTMLParser):
             if tag in _NEVER_TEXT:
                 self._end_block()
                 counts = False
-            elif counts:
+            elif counts and self._depths[container] < _DEEPEST:
                 kind = ".".join([tag, *sorted(re.sub(r"\d+", "", named.get("class") or "").split())])
                 self.paths.append(f"{self.paths[container]}/{kind}")
                 self.parents.append(container)
                 self.sizes.append(0)
+                self._tags.append(tag)
+                self._depths.append(self._depths[container] + 1)
                 self._named.append({w.lower() for w in _NAME_WORDS.findall(names)} if tag != "body" else set())
                 container = len(self.paths) - 1
         elif tag == "h1" and counts:
             self._headings.append(container)
-        self._links += tag == "a"
+        self._places[tag].append(len(self._open))
         self._open.append((tag, container, counts))
 
     def handle_endtag(self, tag: str) -> None:
-        for place in range(len(self._open) - 1, -1, -1):
-            if self._open[place][0] == tag:
-                if tag in _BLOCKS or not self._open[place][2]:
-                    self._close_to(place)
-                else:
-                    del self._open[place]
-                self._links = sum(t == "a" for t, *_ in self._open)
-                return
+        if not self._places[tag]:
+            return
+        place = self._places[tag][-1]
+        if tag in _BLOCKS or not self._open[place][2]:
+            self._end_block()
+            self._close_to(place)
+        else:
+            # What was opened inside an inline tag stays open.
+            self._places[tag].pop()
+            self._open[place] = (None, *self._open[place][1:])
+            while self._open and self._open[-1][0] is None:
+                self._open.pop()
 
     def handle_data(self, data: str) -> None:
         container, counts = self._state()
         if counts:
             self._words.append(data)
-            if not self._links:
+            if not self._places["a"]:
                 self.sizes[container] += len(data)
 
     def read(self, html: str) -> _Page:
@@ -137,12 +147,25 @@ class _Page(HTMLParser):
         return line
 
     def _leave_out_surroundings(self) -> None:
+        """Forget the text of containers that stand around an article.
+
+        A form or header goes as well, unless it is laid around most of the page's text and has
+        containers or the main heading in it. An article's own header stays if it has that heading.
+        """
         within = self._sizes_within()
-        headed = {i for heading in self._headings for i in self._with_parents(heading)}
-        out = [False]
+        headed = {i for heading in set(self._headings) for i in self._with_parents(heading)}
+        divided = set(self.parents)
+        out, in_article = [False], [False]
         for i in range(1, len(within)):
-            wraps = 2 * within[i] > within[0] and (i in headed or not self._named[i] <= _SURROUNDINGS)
-            out.append(out[self.parents[i]] or not (wraps or self._named[i].isdisjoint(_SURROUNDINGS)))
+            parent, tag = self.parents[i], self._tags[i]
+            most = 2 * within[i] > within[0]
+            wraps = most and (i in headed or not self._named[i] <= _SURROUNDINGS)
+            beside = not (wraps or self._named[i].isdisjoint(_SURROUNDINGS))
+            if tag in ("form", "header"):
+                own_title = tag == "header" and in_article[parent] and i in headed
+                beside = not (own_title or most and (i in headed or i in divided)) or beside and not own_title
+            out.append(out[parent] or beside)
+            in_article.append(in_article[parent] or tag in ("article", "main"))
         self.blocks = [(c, text) for c, text in self.blocks if not out[c]]
         self.sizes = [0 if gone else n for n, gone in zip(self.sizes, out, strict=True)]
 
@@ -155,7 +178,7 @@ class _Page(HTMLParser):
         sizes = self._sizes_within()
         best = max((i for i, n in enumerate(sizes) if n >= _NEARLY_ALL * sizes[0]), default=0) if sizes[0] else 0
         around = self._with_parents(best)
-        for heading in self._headings:
+        for heading in set(self._headings):
             if sizes[heading]:
                 shared = set(self._with_parents(heading))
                 around = [i for i in around if i in shared]
@@ -182,7 +205,7 @@ def main_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
     joined by an empty line in page order. A null or empty page has an empty text. Pages without a
-    host vote together.
+    host vote together. Columns named ``text`` or ``n_chars`` are replaced; an empty table stays empty.
     """
     spark = pages.sparkSession
     page = F.pandas_udf(_read, "best string, size long, paths array<string>, texts array<string>")(F.col(html_col))

@@ -1,6 +1,7 @@
 """Quality measures, source mixing, URL rules, main text and fingerprints on made-up rows."""
 
 import re
+import tracemalloc
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -113,6 +114,34 @@ def test_main_text_keeps_all_parts_of_an_article(spark):
     assert got[0] == got[1] == got[3] == whole and got[2] == f"{whole}\n\n{body[:200].strip()}"
 
 
+def test_forms_and_headers_around_an_article_do_not_hide_it():
+    # Made-up pages: a form around the whole page, a title in the article's own header, and a site's header.
+    body = ("long text " * 9).strip()
+    search = "<form><label>Search this site</label><input></form>"
+    pages = {f"<body><form id=page><div class=nav>Menu</div><div><p>{body}</p></div></form></body>": [body],
+             f"<body><header><h1>Site</h1></header><article><header><h1>Title</h1></header><p>{body}</p>{search}</article></body>": ["Title", body],
+             f"<body><header class=header><div>Site</div></header>{search}<main><p>{body}</p></main></body>": [body]}
+    for page, blocks in pages.items():
+        assert [text for _, text in main_text._Page().read(page).blocks] == blocks, page
+
+
+def test_deeply_nested_page_needs_little_memory():
+    tags = 50_000
+    tracemalloc.start()
+    try:
+        page = main_text._Page().read("<body>" + "<div class=some-long-name><i>" * tags + "deep text" + "</b></i>" * tags)
+        assert [text for _, text in page.blocks] == ["deep text"] and page.best_path()[1] == len("deep text")
+        assert tracemalloc.get_traced_memory()[1] < 200_000_000
+    finally:
+        tracemalloc.stop()
+
+
+def test_main_text_of_no_pages_and_with_columns_of_the_same_name(spark):
+    pages = spark.createDataFrame([(1, "http://a.org/1", "<p>new</p>", "old", -1)], "page_id long, url string, html string, text string, n_chars int")
+    assert [tuple(r) for r in main_text.main_texts(pages).collect()] == [(1, "http://a.org/1", "new", 3)]
+    assert main_text.main_texts(pages.limit(0)).count() == 0
+
+
 def test_fingerprints(spark):
     texts = [" ".join(f"{i}w{k * k * (i + 3) % 977}" for k in range(400)) for i in range(5)] + ["", None, "é"]
     ids = [5000, 4, 3, 2, 1, 0, -7, -3000]
