@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +35,28 @@ def stored(spark, scratch):
     return sorted(tuple(r) for r in ingest.read_bronze(spark, scratch).collect())
 
 
+def writing_tasks(spark, path) -> tuple[int, int]:
+    """Files of a table and how many tasks wrote them."""
+    files = spark.read.parquet(path).inputFiles()
+    return len(files), len({re.search(r"part-(\d+)", f)[1] for f in files})
+
+
+@pytest.fixture()
+def default_sizes(spark):
+    """Adaptive execution puts small partitions together up to its default size."""
+    name = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "1m")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_several_tasks_write_the_bronze_partitions(spark, scratch, default_sizes):
+    ingest_rows(spark, scratch, [record(i, trade_text(i, 24 * i)) for i in range(20)])
+    files, tasks = writing_tasks(spark, ingest.bronze_tables(scratch)["trades"])
+    assert files == 20 and tasks > 3
+
+
 def test_compaction_survives_a_stop(spark, scratch, monkeypatch):
     for batch in range(3):
         ingest_rows(spark, scratch, [record(batch * 10 + i, trade_text(i, i % 2)) for i in range(4)]
