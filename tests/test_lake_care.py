@@ -57,6 +57,14 @@ def test_several_tasks_write_the_bronze_partitions(spark, scratch, default_sizes
     assert files == 20 and tasks > 3
 
 
+def test_several_tasks_write_the_merged_partitions(spark, scratch, default_sizes):
+    for batch in range(2):
+        ingest_rows(spark, scratch, [record(100 * batch + i, trade_text(i, 24 * i)) for i in range(20)])
+    assert ingest.compact_bronze(spark, scratch).where("files_before = 2 and files_after = 1").count() == 20
+    files, tasks = writing_tasks(spark, ingest.bronze_tables(scratch)["trades"])
+    assert files == 20 and tasks > 3
+
+
 def test_compaction_survives_a_stop(spark, scratch, monkeypatch):
     for batch in range(3):
         ingest_rows(spark, scratch, [record(batch * 10 + i, trade_text(i, i % 2)) for i in range(4)]
