@@ -76,28 +76,27 @@ def gap_minutes(candles: DataFrame) -> DataFrame:
 def price_change(candles: DataFrame, lookback_hours: int = 24) -> DataFrame:
     """Each symbol's latest close against its last close at least ``lookback_hours`` earlier.
 
-    The per-symbol latest time is a small table (one row per symbol); adaptive execution
-    broadcasts it to the candles at run time, or falls back to a skew-split sort-merge join.
+    The candles are computed once: each symbol's days, with the candles of a day in one row, learn
+    the symbol's latest candle from a window over the days and then pick their own last candle
+    before the horizon.
     """
-    latest = (candles.groupBy("symbol")
-              .agg(F.max("trade_dt").alias("last_dt"),
-                   F.max_by("close", "trade_dt").alias("last_close"),
-                   F.max_by("close_brl", "trade_dt").alias("last_close_brl")))
-    horizon = F.col("last_dt") - F.expr(f"INTERVAL {int(lookback_hours)} HOURS")
-    prior = (candles.join(latest.select("symbol", "last_dt"), "symbol")
-             .where(F.col("trade_dt") <= horizon)
-             .groupBy("symbol")
-             .agg(F.max("trade_dt").alias("prior_dt"),
-                  F.max_by("close", "trade_dt").alias("prior_close"),
-                  F.max_by("close_brl", "trade_dt").alias("prior_close_brl")))
+    candle = F.struct("trade_dt", "close", "close_brl")
+    days = (candles.groupBy("symbol", F.to_date("trade_dt").alias("_day"))
+            .agg(F.array_sort(F.collect_list(candle)).alias("_candles")))
+    dated = days.withColumn("_last", F.max(F.element_at("_candles", -1)).over(Window.partitionBy("symbol")))
+    horizon = F.col("_last.trade_dt") - F.expr(f"INTERVAL {int(lookback_hours)} HOURS")
+    earlier = F.filter("_candles", lambda c: c["trade_dt"] <= horizon)
+    both = (dated.select("symbol", "_last", F.try_element_at(earlier, F.lit(-1)).alias("_prior"))
+            .groupBy("symbol").agg(F.max("_last").alias("_last"), F.max("_prior").alias("_prior"))
+            .select("symbol", *[F.col(f"_{of}.{c}").alias(f"{of}_{name}") for of in ("last", "prior")
+                                for c, name in (("trade_dt", "dt"), ("close", "close"), ("close_brl", "close_brl"))]))
 
     def pct(last: str, first: str) -> Column:
         return F.when(F.col(first) != 0, (F.col(last) / F.col(first) - 1) * 100)
 
-    return (latest.join(prior, "symbol", "left")
-            .select("symbol", "last_dt", "last_close", "last_close_brl", "prior_dt", "prior_close",
-                    "prior_close_brl", pct("last_close", "prior_close").alias("change_pct"),
-                    pct("last_close_brl", "prior_close_brl").alias("change_brl_pct")))
+    return both.select("symbol", "last_dt", "last_close", "last_close_brl", "prior_dt", "prior_close",
+                       "prior_close_brl", pct("last_close", "prior_close").alias("change_pct"),
+                       pct("last_close_brl", "prior_close_brl").alias("change_brl_pct"))
 
 
 def volume(trades: DataFrame, every: str | None = None) -> DataFrame:

@@ -1,12 +1,14 @@
 """Reports against plain Python: correlations, ingestion latency, quote spreads and kline ranges."""
 
+import datetime as dt
 import math
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from lakecandle.operators import analytics, klines, operations, quotes
+from lakecandle.operators import analytics, klines, operations, quotes, trades
 from lakecandle.sources import schemas
 from tests.test_gate_and_rates import quote, trade
 
@@ -64,3 +66,18 @@ def test_kline_ranges_take_the_earliest_or_the_latest(spark):
     assert times(limit=2) == [1198, 1199]
     assert times() == list(range(700, 1200)) and times(start=5, limit=5000) == list(range(5, 1005))
     assert times(start=1200) == times(limit=0) == times(limit=-1) == []
+
+
+def test_price_change_computes_the_candles_once(spark, capsys):
+    candles = spark.range(100).select(F.lit("a").alias("symbol"), F.timestamp_seconds(F.col("id") * 3600).alias("trade_dt"),
+                                      (F.col("id") + 1.0).alias("close"), F.lit(None).cast("double").alias("close_brl"))
+    change = analytics.price_change(candles)
+    assert [tuple(r)[2:7] for r in change.select("symbol", F.hour("last_dt"), "last_close", "last_close_brl", F.hour("prior_dt"),
+                                                 "prior_close", "change_pct").collect()] == [(100.0, None, 3, 76.0, (100 / 76 - 1) * 100)]
+    change.explain()
+    assert capsys.readouterr().out.count("Range (") == 1
+
+
+def test_price_change_without_an_earlier_candle(spark):
+    candles = spark.createDataFrame([("a", dt.datetime(2026, 3, 1, 5), 2.0, 10.0)], "symbol string, trade_dt timestamp, close double, close_brl double")
+    assert tuple(analytics.price_change(candles).first())[4:] == (None,) * 5
