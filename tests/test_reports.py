@@ -81,3 +81,9 @@ def test_price_change_computes_the_candles_once(spark, capsys):
 def test_price_change_without_an_earlier_candle(spark):
     candles = spark.createDataFrame([("a", dt.datetime(2026, 3, 1, 5), 2.0, 10.0)], "symbol string, trade_dt timestamp, close double, close_brl double")
     assert tuple(analytics.price_change(candles).first())[4:] == (None,) * 5
+
+
+def test_valid_trades_are_told_apart_by_rules_applied_once(spark, capsys):
+    bronze = spark.createDataFrame([], schemas.BRONZE)
+    trades.valid(trades.classify_trades(bronze)).explain()
+    assert capsys.readouterr().out.count("INVALID_QUANTITY_NON_POSITIVE") == 1
