@@ -4,10 +4,11 @@ import hashlib
 import itertools
 import os
 import random
+import struct
 
 import numpy as np
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, normalizers
 
 from lakecandle.llm import hard_negatives, merkle_manifest, sequence_packing
 
@@ -161,3 +162,11 @@ def test_split_tree_leaves_out_far_leaves():
     inside = (scores >= low) & (scores <= high)
     assert all(reached[i, leaf[j]] for i, j in zip(*np.nonzero(inside), strict=True))
     assert reached.mean() < 0.7
+
+
+def test_ascii_words_need_no_normalizer():
+    tokenizer = Tokenizer(models.BPE(vocab={"a": 0, "b": 1}, merges=[]))
+    tokenizer.normalizer = normalizers.Lowercase()
+    ids = sequence_packing.ChunkIds(tokenizer)
+    ids._normalize = None  # calling it would fail
+    assert ids.of_text("aB Ba") == struct.pack("<4I", 0, 1, 1, 0)
