@@ -170,3 +170,12 @@ def test_ascii_words_need_no_normalizer():
     ids = sequence_packing.ChunkIds(tokenizer)
     ids._normalize = None  # calling it would fail
     assert ids.of_text("aB Ba") == struct.pack("<4I", 0, 1, 1, 0)
+
+
+def test_accented_words_need_no_normalizer():
+    symbols = {c: i for i, c in enumerate("abÃ©")}  # the two bytes of é stand for themselves
+    tokenizer = Tokenizer(models.BPE(vocab=symbols, merges=[]))
+    tokenizer.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+    ids = sequence_packing.ChunkIds(tokenizer)
+    ids._normalize = None  # calling it would fail
+    assert ids.of_text("aÉ éb") == struct.pack("<6I", 0, 2, 3, 2, 3, 1)
