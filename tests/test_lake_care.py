@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,6 +112,24 @@ def test_interrupted_batch_is_written_once(spark, scratch):
     assert [r[0] for r in ingest.read_bronze(spark, scratch).select("kafka_offset").orderBy("kafka_offset").collect()] == list(range(6))
 
 
+def test_repeated_batch_with_an_empty_symbol_is_written_once(spark, scratch):
+    rows = spark.createDataFrame([record(0, f'{{"s":"","E":{START}}}'), record(1, f'{{"E":{START}}}')], schemas.TOPIC_RECORD)
+    for _ in range(2):
+        ingest.write_bronze_batch(rows, 0, scratch, "s")
+    assert len(stored(spark, scratch)) == 2
+
+
+def test_replay_reads_only_the_folders_of_its_records(spark, scratch):
+    ingest_rows(spark, scratch, [record(0, trade_text(1)), record(1, f'{{"s":null,"E":{START}}}')])
+    assert ingest.replay_dead_letters(spark, scratch).where("outcome = 'recovered'").count() == 1
+    folder = Path(ingest.bronze_tables(scratch)["trades"]) / "symbol=abcusdt/partition_date=2026-03-02/partition_hour=00"
+    folder.mkdir(parents=True)
+    (folder / "part-0.parquet").write_text("made up for this test: reading it would fail")
+    assert ingest.replay_dead_letters(spark, scratch).where("outcome = 'recovered'").count() == 1
+    recovered = spark.read.schema(schemas.BRONZE_INGESTED).parquet(ingest.bronze_tables(scratch)["trades"]).where("symbol = 'unknown'")
+    assert recovered.count() == 1
+
+
 def test_replay_recovers_letters_once(spark, scratch):
     # Made-up records with faults that a replay forgives, and others that it doesn't.
     faults = {1: (f'{{"s":null,"t":1,"E":{START}}}', None), 2: (f'{{"s":"A","E":"{START}"}}', None), 3: ('{"s":"A","E":"12x"}', "PARSING_ERROR: E"),
