@@ -1,6 +1,7 @@
 """Jobs that write tables: upserts, reruns, incremental rebuilds and stream restarts."""
 
 import os
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from lakecandle.operators import candles as C
 from lakecandle.plans import feed, gold, silver, streams
 from lakecandle.sources import schemas
-from lakecandle.sources.tables import read_input, read_table, upsert
+from lakecandle.sources.tables import read_input, read_table, replace_partitions, upsert
 from lakecandle.streaming import ingest
 
 
@@ -244,3 +245,20 @@ def test_streams_with_their_own_checkpoints_keep_each_others_rows(spark, scratch
         ingest.start_bronze_ingest(spark, f"{scratch}/{name}", f"{scratch}/lake", f"{scratch}/chk-{name}").awaitTermination()
     assert ingest.read_bronze(spark, f"{scratch}/lake").count() == 6
     assert ingest.read_dead_letters(spark, f"{scratch}/lake").count() == 2
+
+
+def test_small_partitions_take_one_file_each_and_few_tasks_a_symbol(spark, scratch):
+    days = spark.range(600).select(F.col("id").alias("n"), F.concat(F.lit("s"), F.col("id") % 3).alias("symbol"),
+                                   F.date_format(F.date_add(F.lit("2026-03-01").cast("date"), (F.col("id") % 50).cast("int")), "yyyy-MM-dd").alias("day"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        for _ in range(2):  # a new table, then one whose partitions are replaced
+            replace_partitions(days, f"{scratch}/days", ["symbol", "day"])
+            files = [f for f in Path(scratch.removeprefix("file:")).rglob("*") if f.is_file() and f.name != "_SUCCESS"]
+            assert len(files) == 150
+            for symbol in ("s0", "s1", "s2"):
+                assert len({f.name.split("-")[1] for f in files if f"symbol={symbol}/" in str(f)}) <= 8
+            assert sorted(r.n for r in spark.read.parquet(f"{scratch}/days").collect()) == list(range(600))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
