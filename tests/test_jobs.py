@@ -262,3 +262,11 @@ def test_small_partitions_take_one_file_each_and_few_tasks_a_symbol(spark, scrat
             assert sorted(r.n for r in spark.read.parquet(f"{scratch}/days").collect()) == list(range(600))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_bronze_ingest_writes_one_file_for_each_hour(spark, tiny, scratch):
+    ingest.start_bronze_ingest(spark, streams.landed(tiny, "topic_messages"), scratch, f"{scratch}/_checkpoints").awaitTermination()
+    rows = ingest.read_bronze(spark, scratch)
+    hours = rows.select("bronze_table", *ingest.BRONZE_PARTITIONS).distinct().count()
+    tables = [Path(p.removeprefix("file:")) for p in ingest.bronze_tables(scratch).values()]
+    assert hours == sum(f.is_file() and f.name != "_SUCCESS" for t in tables for f in t.rglob("*"))
