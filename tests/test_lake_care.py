@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakecandle.operators import klines as K
 from lakecandle.plans import gold, silver, streams
 from lakecandle.sources import schemas
+from lakecandle.sources.tables import read_new_files, table_exists
 from lakecandle.streaming import ingest
 
 KEY = ["topic", "kafka_partition", "kafka_offset"]
@@ -195,3 +196,19 @@ def test_request_plan_equals_step_by_step_plan(spark):
     for r in K.request_plan(candles, klines, 17).orderBy("symbol", "start_time").collect():
         got.setdefault(r["symbol"], []).append(tuple(r)[1:])
     assert got == {s: p for s, p in want.items() if p}
+
+
+def test_files_of_a_new_table_are_listed_once(spark, scratch):
+    days = spark.range(40).selectExpr("id", "cast(id as string) as day")
+    days.repartition("day").write.partitionBy("day").parquet(f"{scratch}/days")
+    spark.sparkContext.setJobGroup(scratch, "read a new table")
+    try:
+        assert table_exists(spark, f"{scratch}/days") and not table_exists(spark, f"{scratch}/none")
+        seen = spark.createDataFrame([], schemas.PROCESSED_FILES)
+        rows, new = read_new_files(spark, f"{scratch}/days", days.schema, seen)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(scratch) for s in tracker.getJobInfo(j).stageIds]
+    assert [s.numTasks for s in stages if s].count(40) == 1  # a listing has a task for each of the 40 folders
+    assert rows.count() == new.count() == 40
