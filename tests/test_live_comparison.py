@@ -1,5 +1,7 @@
 """Live candles: rates that land while the stream runs, and which minutes must equal the batch."""
 
+import datetime as dt
+
 import pytest
 
 from lakecandle.operators import trades
@@ -45,3 +47,14 @@ def test_settled_candles_of_stream_and_batch_are_equal(spark, data_root):
     got = streams.stream_vs_batch_candles(spark, f"{data_root}/sf0.001").toPandas()
     assert got.settled.sum() > len(got) / 2 and got.equal[got.settled].all()
     assert not got.duplicated(["symbol", "trade_dt"]).any()
+
+
+def test_the_comparison_parses_trades_once_besides_the_stream(spark, data_root, monkeypatch):
+    parsed, classify = [], inputs.classified_trades
+    monkeypatch.setattr(inputs, "classified_trades", lambda *a: parsed.append(a) or classify(*a))
+    nothing = spark.createDataFrame([], schemas.CANDLE)
+    monkeypatch.setattr(comparison, "replay_live_candles", lambda *a: (nothing, dt.datetime(2100, 1, 1)))
+    got = streams.stream_vs_batch_candles(spark, f"{data_root}/sf0.001")
+    assert len(parsed) == 1
+    monkeypatch.undo()
+    assert got.count() == inputs.candles_1m(spark, f"{data_root}/sf0.001").count() > 0
